@@ -1,0 +1,39 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Default row bound for a broadcast side.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
+
+    ``small`` is cached and counted first (it is usually a per-tick or
+    per-window summary whose size does not grow with the row count). If it
+    holds at most ``max_rows`` rows it is broadcast, so ``big`` is never
+    shuffled; otherwise the join is left to a shuffle join.
+    """
+    small = small.cache()
+    n = small.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Equality on ``keys`` where null equals null (``<=>``)."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
