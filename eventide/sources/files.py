@@ -83,3 +83,11 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under ``path`` (0 if it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
