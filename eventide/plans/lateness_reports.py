@@ -216,3 +216,20 @@ SELECT coalesce(a.window_start, b.window_start) AS window_start,
 FROM a FULL OUTER JOIN b ON a.window_start = b.window_start AND a.id IS NOT DISTINCT FROM b.id
 WHERE coalesce(a.n_events, 0) <> coalesce(b.n_events, 0)
 """
+
+
+def clean_feed_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Finalised counts per window, id and normalised type over the validated four feeds.
+
+    The batch statement of what :func:`eventide.plans.stream_jobs.clean_feed_window_counts`
+    emits: only accepted rows exist for the stream, so they alone move the
+    watermark.
+    """
+    from eventide.operators.feeds import validated
+    from eventide.sources.tables import EVENT_FEEDS
+
+    good = validated(read_feeds(spark, folder, EVENT_FEEDS)).where(F.col("outcome") == "clean")
+    rows = good.select("batch_no", "id", "event_time", "event_type")
+    marks = L.tick_marks(rows, delay=DELAY).cache()
+    tagged = L.tag_rows(rows, marks, width=WIDTH)
+    return L.emitted_counts(tagged, keys=("id", "event_type"))
