@@ -53,14 +53,15 @@ def tick_marks(
     moving back. The default is one input holding every row (a watermark
     after the union). A single condition models a watermark on one input only.
 
-    The running maxima are windows over this per-tick summary, whose size is
-    the number of arrival ticks, not the number of rows.
+    Rows without a tick form no micro-batch of their own. The running maxima
+    are windows over this per-tick summary, whose size is the number of
+    arrival ticks, not the number of rows.
     """
     inputs = inputs if inputs is not None else [F.lit(True)]
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, cond in enumerate(inputs):
         aggs.append(F.max(F.when(cond, F.col(time_col))).alias(f"_mx{i}"))
-    per_tick = rows.groupBy(F.col(tick_col).alias("tick")).agg(*aggs)
+    per_tick = rows.where(F.col(tick_col).isNotNull()).groupBy(F.col(tick_col).alias("tick")).agg(*aggs)
 
     running = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordered = Window.orderBy("tick")
@@ -105,7 +106,7 @@ def tag_rows(
     m = marks.select(
         F.col("tick").alias("_tick"), "tick_idx", "watermark", "drop_cutoff", "final_mark"
     )
-    tagged = join_small(rows, m, on=F.col(tick_col) == F.col("_tick"), how="inner", max_rows=MAX_TICKS_BROADCAST)
+    tagged = join_small(rows, m, on=F.col(tick_col) == F.col("_tick"), how="left", max_rows=MAX_TICKS_BROADCAST)
     tagged = tagged.drop("_tick")
     start = window_start(time_col, width)
     tagged = tagged.withColumn("window_start", start).withColumn("window_end", window_end("window_start", width))
