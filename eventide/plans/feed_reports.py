@@ -30,7 +30,7 @@ def validate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     rejected rows as stored with their reason. Together they hold every
     input row exactly once.
     """
-    out = files.new_work_dir(spark, "validated_feeds")
+    out = f"{files.new_work_dir(spark, 'validated_feeds')}/feeds"
     ops.validated(read_feeds(spark, folder)).write.partitionBy("outcome").parquet(out)
     quarantine = spark.read.parquet(out).where(F.col("outcome") == "quarantine")
     return quarantine.select("table_name", "batch_no", "id", "event_time", "event_type", "reason")
