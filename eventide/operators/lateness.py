@@ -103,8 +103,9 @@ def tag_rows(
     ``dropped`` (late on arrival), ``emitted`` (kept and finalised) and
     ``open`` (kept but still in state at the end).
     """
+    extra = [c for c in ("delay_minutes",) if c in marks.columns]
     m = marks.select(
-        F.col("tick").alias("_tick"), "tick_idx", "watermark", "drop_cutoff", "final_mark"
+        F.col("tick").alias("_tick"), "tick_idx", "watermark", "drop_cutoff", "final_mark", *extra
     )
     tagged = join_small(rows, m, on=F.col(tick_col) == F.col("_tick"), how="left", max_rows=MAX_TICKS_BROADCAST)
     tagged = tagged.drop("_tick")
@@ -244,3 +245,37 @@ def loss_per_window(tagged: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataF
             F.count(F.when(F.col("open"), 1)).alias("n_open"),
         )
     )
+
+
+def delay_tradeoff(
+    rows: DataFrame,
+    delays: list[str],
+    tick_col: str = "batch_no",
+    time_col: str = "event_time",
+    width: str = "1 minute",
+) -> DataFrame:
+    """For each candidate watermark delay: rows dropped as late, emitted and left open.
+
+    A short delay closes windows early and drops more late rows; a long one
+    drops fewer but keeps more windows open in state. The per-tick marks of
+    every delay form one small table (ticks x delays), so the rows are read
+    once and each meets one mark per delay in a broadcast join.
+    """
+    parts = None
+    for d in delays:
+        m = tick_marks(rows, tick_col, time_col, d).select(
+            F.lit(duration_us(d) // 60_000_000).cast("bigint").alias("delay_minutes"),
+            "tick",
+            "tick_idx",
+            "watermark",
+            "drop_cutoff",
+            "final_mark",
+        )
+        parts = m if parts is None else parts.unionByName(m)
+    tagged = tag_rows(rows, parts, tick_col, time_col, width)
+    return tagged.groupBy("delay_minutes").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("dropped"), 1)).alias("n_dropped"),
+        F.count(F.when(F.col("emitted"), 1)).alias("n_emitted"),
+        F.count(F.when(F.col("open"), 1)).alias("n_open"),
+    )

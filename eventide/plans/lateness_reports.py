@@ -233,3 +233,46 @@ def clean_feed_model(spark: SparkSession, folder: str) -> DataFrame:
     marks = L.tick_marks(rows, delay=DELAY).cache()
     tagged = L.tag_rows(rows, marks, width=WIDTH)
     return L.emitted_counts(tagged, keys=("id", "event_type"))
+
+
+#: Candidate watermark delays for the trade-off report.
+CANDIDATE_DELAYS = ["1 minute", "2 minutes", "5 minutes", "10 minutes", "20 minutes", "30 minutes"]
+
+
+def watermark_delay_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the flagship would drop, emit and leave open under several watermark delays.
+
+    Helps choose the delay: the rows dropped at 10 minutes against what a
+    shorter or longer delay would drop or hold back.
+    """
+    rows = read_feeds(spark, folder, (ERROR_EVENTS, LATE_ERROR_EVENTS)).select("batch_no", "id", "event_time")
+    return L.delay_tradeoff(rows, CANDIDATE_DELAYS, width=WIDTH)
+
+
+DELAY_TRADEOFF_SQL = """
+WITH feed AS (
+  SELECT batch_no, id, timezone('UTC', event_time) AS event_time FROM error_events
+  UNION ALL SELECT batch_no, id, timezone('UTC', event_time) FROM late_error_events),
+delays AS (SELECT unnest([1, 2, 5, 10, 20, 30]) AS delay_minutes),
+peaks AS (SELECT batch_no, max(event_time) AS mx FROM feed GROUP BY batch_no),
+running AS (
+  SELECT d.delay_minutes, p.batch_no,
+         max(date_trunc('millisecond', p.mx) - to_minutes(d.delay_minutes))
+           OVER (PARTITION BY d.delay_minutes ORDER BY p.batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mark
+  FROM peaks p, delays d),
+marks AS (
+  SELECT delay_minutes, batch_no, lag(mark, 2) OVER (PARTITION BY delay_minutes ORDER BY batch_no) AS drop_cutoff,
+         max(mark) OVER (PARTITION BY delay_minutes) AS final_mark
+  FROM running),
+tagged AS (
+  SELECT m.delay_minutes, f.event_time,
+         date_trunc('minute', f.event_time) + INTERVAL 1 MINUTE AS window_end, m.drop_cutoff, m.final_mark
+  FROM feed f JOIN marks m USING (batch_no))
+SELECT CAST(delay_minutes AS BIGINT) AS delay_minutes, count(*) AS n_rows,
+       count(*) FILTER (WHERE event_time IS NOT NULL AND coalesce(window_end <= drop_cutoff, false)) AS n_dropped,
+       count(*) FILTER (WHERE event_time IS NOT NULL AND NOT coalesce(window_end <= drop_cutoff, false)
+                        AND coalesce(window_end <= final_mark, false)) AS n_emitted,
+       count(*) FILTER (WHERE event_time IS NOT NULL AND NOT coalesce(window_end <= drop_cutoff, false)
+                        AND NOT coalesce(window_end <= final_mark, false)) AS n_open
+FROM tagged GROUP BY delay_minutes
+"""

@@ -25,6 +25,7 @@ CASES = [
     (LR.append_accounting_check, LR.ACCOUNTING_SQL),
     (LR.open_state_per_window, LR.OPEN_STATE_PER_WINDOW_SQL),
     (LR.watermark_placement_diff, LR.WATERMARK_PLACEMENT_DIFF_SQL),
+    (LR.watermark_delay_tradeoff, LR.DELAY_TRADEOFF_SQL),
     (FR.per_minute_event_rate, FR.ROWS_PER_MINUTE_SQL),
     (FR.distinct_ids_per_window, FR.DISTINCT_IDS_PER_MINUTE_SQL),
     (FR.key_skew_report, FR.HOT_KEYS_SQL),
