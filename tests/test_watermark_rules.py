@@ -89,6 +89,13 @@ def test_stream_window_edges(spark, edges_folder):
     assert _as_counts(got) == _naive(EXPECTED_APPEND)
 
 
+def test_stream_with_several_files_per_tick(spark, edges_folder):
+    got = stream_append_counts(
+        spark, edges_folder, ("error_events", "late_error_events"), "union", "edges_split", files_per_tick=3
+    )
+    assert _as_counts(got) == _naive(EXPECTED_APPEND)
+
+
 def test_stream_with_one_empty_feed(spark):
     folder = write_tables(spark, {"error_events": _rows(EDGES), "late_error_events": []})
     got = stream_append_counts(spark, folder, ("error_events", "late_error_events"), "union", "edges_one_feed")
