@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.windows import window_start
+from eventide.functions.windows import duration_us, window_start
 from eventide.sources import files
 from eventide.sources import progress as P
 from eventide.sources.tables import PROGRESS_LOG, read_table
@@ -42,7 +42,7 @@ def progress_line_errors(spark: SparkSession, folder: str) -> DataFrame:
 def throughput_report(spark: SparkSession, folder: str, period: str = "1 minute") -> DataFrame:
     """Rows, input and processing rate and batch duration per query and minute."""
     rows = _parsed(spark, folder)
-    seconds = float(P_seconds(period))
+    seconds = duration_us(period) / 1_000_000
     per = rows.groupBy("query_id", window_start("trigger_time", period).alias("period_start")).agg(
         F.max("name").alias("name"),
         F.count(F.lit(1)).alias("n_batches"),
@@ -64,12 +64,6 @@ def throughput_report(spark: SparkSession, folder: str, period: str = "1 minute"
     )
 
 
-def P_seconds(period: str) -> float:
-    from eventide.functions.windows import duration_us
-
-    return duration_us(period) / 1_000_000
-
-
 def state_report_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """State rows and memory per stateful query, run and batch, with growth."""
     rows = _parsed(spark, folder).where(F.col("state_rows").isNotNull())
