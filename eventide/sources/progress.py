@@ -48,6 +48,18 @@ def _sum_of(ops: Column, field: str) -> Column:
     return F.when(ops.isNotNull() & (F.size(ops) > 0), total)
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread a log stored in few files over all cores before parsing.
+
+    Parsing dominates the cost; a log already split into at least as many
+    partitions as the cluster has cores is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every logged line with ``reason`` (null when usable) and its typed fields.
 
@@ -56,17 +68,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``runId`` or no integer ``batchId``).
     """
     v = F.col("_v")
-    parsed = lines.withColumn("_v", F.try_parse_json("line"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    parsed = _spread(lines).withColumn("_v", F.try_parse_json("line"))
     has_fields = (
         F.coalesce(_kind(v, "$.id") == "STRING", F.lit(False))
         & F.coalesce(_kind(v, "$.runId") == "STRING", F.lit(False))
         & F.coalesce(_kind(v, "$.batchId").isin(*_INTEGER_TYPES), F.lit(False))
     )
+    # Only a line that lacks a field needs the (costlier) check that it is an
+    # object at all; CASE evaluates its branches in order.
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(F.col("line").isNull(), F.lit("null"))
-        .when(F.col("_v").isNull() | ~is_object, F.lit("not_json"))
-        .when(~has_fields, F.lit("missing_field"))
+        .when(F.col("_v").isNull(), F.lit("not_json"))
+        .when(has_fields, F.lit(None).cast("string"))
+        .when(~is_object, F.lit("not_json"))
+        .otherwise(F.lit("missing_field"))
     )
     ops = _get(v, "$.stateOperators", _STATE_OPS)
     return parsed.select(
@@ -102,12 +118,18 @@ def dedupe_batches(classified: DataFrame) -> DataFrame:
     """One typed row per (run, batch) among usable lines, from the earliest line_id.
 
     ``min_by`` is an ordinary aggregate, so repeats are combined map-side
-    before the shuffle on ``(run_id, batch_id)``.
+    before the shuffle on ``(run_id, batch_id)``. Unusable lines take part
+    with a null ordering (ignored by ``min_by``) and their groups are dropped
+    after the aggregation, so no filter on parsed fields is pushed below the
+    spread of the parsing work.
     """
-    usable = classified.where(F.col("reason").isNull())
+    usable = F.col("reason").isNull()
     payload = F.struct(*[F.col(c) for c in PARSED_COLUMNS])
-    first = usable.groupBy("run_id", "batch_id").agg(F.min_by(payload, F.col("line_id")).alias("_p"))
-    return first.select(*[F.col(f"_p.{c}").alias(c) for c in PARSED_COLUMNS])
+    first = classified.groupBy("run_id", "batch_id").agg(
+        F.min_by(payload, F.when(usable, F.col("line_id"))).alias("_p"),
+        F.max(usable.cast("int")).alias("_usable"),
+    )
+    return first.where(F.col("_usable") == 1).select(*[F.col(f"_p.{c}").alias(c) for c in PARSED_COLUMNS])
 
 
 def parse_progress(lines: DataFrame) -> DataFrame:
