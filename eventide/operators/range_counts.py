@@ -13,6 +13,9 @@ and running totals are taken in two levels so a hot id is never one task:
    id and bucket.
 
 Duplicate probes (identical id and time) are counted once and joined back.
+Buckets of one second bound the rows any task sorts to one second of one
+id's events, while the per-id prefix table stays at most one row per second
+of history with data.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ def trailing_counts(
     key: str = "id",
     time_col: str = "event_time",
     span: str = "10 minutes",
-    bucket: str = "1 minute",
+    bucket: str = "1 second",
     count_col: str = "n_logins",
 ) -> DataFrame:
     """``probes`` rows (with non-null key and time) plus ``count_col``: events in ``[t - span, t]``."""

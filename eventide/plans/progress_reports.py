@@ -64,11 +64,29 @@ def throughput_report(spark: SparkSession, folder: str, period: str = "1 minute"
     )
 
 
-def state_report_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """State rows and memory per stateful query, run and batch, with growth."""
+def state_report_per_batch(spark: SparkSession, folder: str, span: int = 10_000) -> DataFrame:
+    """State rows and memory per stateful query, run and batch, with growth.
+
+    Growth needs the same run's previous batch. Batches are cut into spans
+    of ``span`` batch ids: within a span the previous row comes from a window
+    over (run, span); for a span's first row it is the last row of the
+    nearest earlier span, from a small per-span summary. So no run's whole
+    history is sorted in one task.
+    """
     rows = _parsed(spark, folder).where(F.col("state_rows").isNotNull())
-    prev = F.lag("state_rows").over(Window.partitionBy("run_id").orderBy("batch_id"))
-    return rows.select(
+    rows = rows.withColumn("_span", F.floor(F.col("batch_id") / F.lit(span)))
+    within = F.lag("state_rows").over(Window.partitionBy("run_id", "_span").orderBy("batch_id"))
+    last = rows.groupBy(F.col("run_id").alias("_run"), F.col("_span").alias("_s")).agg(
+        F.max_by("state_rows", "batch_id").alias("_last")
+    )
+    before = last.select(
+        "_run", "_s", F.lag("_last").over(Window.partitionBy("_run").orderBy("_s")).alias("_prev_span_last")
+    )
+    joined = rows.withColumn("_within", within).join(
+        before, (F.col("run_id").eqNullSafe(F.col("_run"))) & (F.col("_span") == F.col("_s")), "left"
+    )
+    prev = F.coalesce("_within", "_prev_span_last")
+    return joined.select(
         "query_id",
         "run_id",
         "batch_id",
@@ -103,21 +121,42 @@ def state_leak_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def watermark_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Watermark per query batch, flagging any step backwards."""
+def watermark_timeline(spark: SparkSession, folder: str, span: str = "1 hour") -> DataFrame:
+    """Watermark per query batch, flagging any step backwards.
+
+    The greatest earlier watermark of a query is taken in two levels: a
+    running maximum within each ``span`` of trigger time, and a prefix
+    maximum over the query's earlier spans (one row per span), so a query
+    with a long history is not sorted in one task.
+    """
     rows = _parsed(spark, folder).where(F.col("watermark").isNotNull())
-    earlier = (
-        Window.partitionBy("query_id")
+    rows = rows.withColumn("_span", window_start("trigger_time", span))
+    within = F.max("watermark").over(
+        Window.partitionBy("query_id", "_span")
         .orderBy("trigger_time", "batch_id", "run_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return rows.select(
+    per_span = rows.groupBy(F.col("query_id").alias("_q"), F.col("_span").alias("_s")).agg(
+        F.max("watermark").alias("_m")
+    )
+    earlier_spans = per_span.select(
+        "_q",
+        "_s",
+        F.max("_m")
+        .over(Window.partitionBy("_q").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"),
+    )
+    joined = rows.withColumn("_within", within).join(
+        earlier_spans, F.col("query_id").eqNullSafe(F.col("_q")) & F.col("_span").eqNullSafe(F.col("_s")), "left"
+    )
+    earlier = F.greatest("_within", "_before")
+    return joined.select(
         "query_id",
         "run_id",
         "batch_id",
         "trigger_time",
         "watermark",
-        F.coalesce(F.col("watermark") < F.max("watermark").over(earlier), F.lit(False)).alias("moved_back"),
+        F.coalesce(F.col("watermark") < earlier, F.lit(False)).alias("moved_back"),
     )
 
 

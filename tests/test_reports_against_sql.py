@@ -74,3 +74,10 @@ CASES = [
 def test_job_matches_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_short_spans_give_the_same_reports(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same(PR.state_report_per_batch(spark, folder, span=3), folder, PR.STATE_REPORT_SQL)
+    assert_same(PR.watermark_timeline(spark, folder, span="1 minute"), folder, PR.WATERMARK_TIMELINE_SQL)
