@@ -30,19 +30,31 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def set_modification_times(spark: SparkSession, paths: list[str], start_ms: int, step_ms: int = 1000) -> None:
+def set_modification_times(
+    spark: SparkSession, paths: list[str], start_ms: int, step_ms: int = 1000, threads: int = 32
+) -> None:
     """Give ``paths`` strictly rising modification times, in list order.
 
     File stream sources hand out files oldest first; this fixes the order in
-    which a replay reads its staged ticks.
+    which a replay reads its staged ticks. The calls are metadata operations
+    on the file system's name node, issued from a pool of threads. The file
+    system must support setting times (HDFS and local disks do; object
+    stores generally do not).
     """
     if not paths:
         return
+    from concurrent.futures import ThreadPoolExecutor
+
     fs, _ = _fs_and_path(spark, paths[0])
     jvm = spark.sparkContext._jvm
-    for i, p in enumerate(paths):
+
+    def touch(item):
+        i, p = item
         fs.setTimes(jvm.org.apache.hadoop.fs.Path(p), start_ms + i * step_ms, -1)
 
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(touch, enumerate(paths)))
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
