@@ -169,3 +169,13 @@ DUPLICATE_CENSUS_SQL = "\nUNION ALL\n".join(
     [_census_sql("input_table", "id, event_time")]
     + [_census_sql(t, "batch_no, id, event_time, event_type") for t in EVENT_FEEDS]
 )
+
+
+def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: median, 99th percentile and greatest lag behind the arrival tick's newest event.
+
+    ``n_beyond_delay`` counts rows more than ten minutes behind, the rows a
+    ten-minute watermark is at risk of dropping. Evidence for choosing the
+    watermark delay.
+    """
+    return ops.arrival_lag(read_feeds(spark, folder).select("table_name", "batch_no", "event_time"))

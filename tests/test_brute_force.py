@@ -160,3 +160,26 @@ def test_upsert_replay_does_not_double_count(spark):
         (ts("2026-03-02 08:01:00").replace(tzinfo=None), None): 1,
         (ts("2026-03-01 08:00:00").replace(tzinfo=None), 3): 1,
     }
+
+
+def test_arrival_lag_profile(spark, odd):
+    newest, rows = {}, []
+    for name, r in _feed_rows(odd):
+        if r["event_time"] is None:
+            continue
+        key = (name, r["batch_no"])
+        newest[key] = max(newest.get(key, r["event_time"]), r["event_time"])
+        rows.append((name, r["batch_no"], r["event_time"]))
+    lags = defaultdict(list)
+    for name, b, t in rows:
+        d = newest[(name, b)] - t
+        lags[name].append((d.days * 86_400_000_000 + d.seconds * 1_000_000 + d.microseconds) // 1000)
+    for r in FR.arrival_lag_profile(spark, odd).collect():
+        values = sorted(lags[r.table_name])
+        n = len(values)
+        assert r.n_rows == n
+        assert r.max_lag_ms == values[-1]
+        assert r.n_beyond_delay == sum(v > 600_000 for v in values)
+        for q, v in ((0.5, r.p50_lag_ms), (0.99, r.p99_lag_ms)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert any(abs(rank - math.ceil(q * n)) <= 0.0001 * n + 1 for rank in ranks)
