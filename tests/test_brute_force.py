@@ -183,3 +183,31 @@ def test_arrival_lag_profile(spark, odd):
         for q, v in ((0.5, r.p50_lag_ms), (0.99, r.p99_lag_ms)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(rank - math.ceil(q * n)) <= 0.0001 * n + 1 for rank in ranks)
+
+
+def test_upsert_stream_over_several_micro_batches(spark):
+    from eventide.streaming import runner
+    from eventide.streaming.upsert import start_upsert_stream
+
+    base = files.new_work_dir(spark, "upsert_stream")
+    source = f"{base}/source"
+    # Three arrivals, written one after another: the last brings rows for a
+    # window that earlier batches already counted, and a day-late row.
+    arrivals = [
+        [(1, ts("2026-03-02 08:00:10")), (2, ts("2026-03-02 08:00:20")), (None, ts("2026-03-02 08:01:00"))],
+        [(1, ts("2026-03-02 08:01:10")), (1, ts("2026-03-02 08:01:10")), (3, None)],
+        [(1, ts("2026-03-02 08:00:50")), (2, ts("2026-03-01 08:00:00"))],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, "id bigint, event_time timestamp").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema("id bigint, event_time timestamp").option("maxFilesPerTrigger", 1).parquet(source)
+    q = start_upsert_stream(stream, f"{base}/results", f"{base}/staging", f"{base}/checkpoint")
+    runner.run_to_end(q, 600)
+    assert len(q.recentProgress) >= 3
+    want = Counter()
+    for rows in arrivals:
+        for id_, t in rows:
+            if t is not None:
+                want[(t.replace(second=0, tzinfo=None), id_)] += 1
+    got = {(r.window_start.replace(tzinfo=None), r.id): r.n_events for r in read_results(spark, f"{base}/results").collect()}
+    assert got == dict(want)
