@@ -51,7 +51,7 @@ def main(argv=None) -> None:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"eventide-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = available[args.job](spark, args.folder)
     if args.out:
         df.write.parquet(args.out)

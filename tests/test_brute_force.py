@@ -191,8 +191,9 @@ def test_upsert_stream_over_several_micro_batches(spark):
 
     base = files.new_work_dir(spark, "upsert_stream")
     source = f"{base}/source"
-    # Three arrivals, written one after another: the last brings rows for a
-    # window that earlier batches already counted, and a day-late row.
+    # Three arrivals made up for the test, written one after another: the last
+    # brings rows for a window that earlier batches already counted, and a
+    # day-late row.
     arrivals = [
         [(1, ts("2026-03-02 08:00:10")), (2, ts("2026-03-02 08:00:20")), (None, ts("2026-03-02 08:01:00"))],
         [(1, ts("2026-03-02 08:01:10")), (1, ts("2026-03-02 08:01:10")), (3, None)],

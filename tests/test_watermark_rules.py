@@ -28,6 +28,7 @@ def _rows(spec):
     return out
 
 
+# Rows made up for the test: ticks, ids and times chosen to sit on window edges.
 EDGES = [
     (0, 1, "12:00:00"), (0, 1, "12:00:59"), (0, 2, "12:01:00"),
     (1, 1, "12:20:00"), (1, 3, "late"),
@@ -111,6 +112,7 @@ def test_restart_gives_the_same_windows(spark, edges_folder):
     assert _as_counts(got) == _naive(EXPECTED_APPEND)
 
 
+# Made up for the test: one feed runs an hour ahead of the other.
 TWO_SPEEDS = {
     "error_events": [(0, 1, ts("2024-01-02 12:00:00"), "error"), (1, 1, ts("2024-01-02 13:00:00"), "error")],
     "late_error_events": [(0, 2, ts("2024-01-02 12:00:00"), "error"), (1, 2, ts("2024-01-02 12:20:00"), "error")],
