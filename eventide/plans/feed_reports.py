@@ -28,11 +28,17 @@ def validate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     One pass writes both, partitioned by ``outcome``: ``outcome=clean`` holds
     usable rows with ``event_type`` normalised, ``outcome=quarantine`` the
     rejected rows as stored with their reason. Together they hold every
-    input row exactly once.
+    input row exactly once. Both are registered as catalog tables
+    (``clean_events``, ``quarantined_events``) in a database of the run.
     """
+    from eventide.plans.table_jobs import new_database
+
     out = f"{files.new_work_dir(spark, 'validated_feeds')}/feeds"
     ops.validated(read_feeds(spark, folder)).write.partitionBy("outcome").parquet(out)
-    quarantine = spark.read.parquet(out).where(F.col("outcome") == "quarantine")
+    db = new_database(spark, "validated")
+    for outcome, table in (("clean", "clean_events"), ("quarantine", "quarantined_events")):
+        spark.catalog.createTable(f"{db}.{table}", path=f"{out}/outcome={outcome}", source="parquet")
+    quarantine = spark.table(f"{db}.quarantined_events")
     return quarantine.select("table_name", "batch_no", "id", "event_time", "event_type", "reason")
 
 

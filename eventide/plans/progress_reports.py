@@ -25,13 +25,20 @@ def ingest_progress_log(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw log into a typed table and a quarantine of broken lines.
 
     Writes ``parsed`` (one row per run and batch) and ``quarantine`` under a
-    fresh work folder and returns the parsed table as written.
+    fresh work folder, registers them as the tables ``progress`` and
+    ``progress_quarantine`` of a database of the run, and returns the parsed
+    table as written.
     """
+    from eventide.plans.table_jobs import new_database
+
     out = files.new_work_dir(spark, "progress")
     classified = P.classify_lines(read_table(spark, folder, PROGRESS_LOG))
     P.rejected_lines(classified).write.parquet(f"{out}/quarantine")
     P.dedupe_batches(classified).write.parquet(f"{out}/parsed")
-    return spark.read.parquet(f"{out}/parsed")
+    db = new_database(spark, "progress")
+    spark.catalog.createTable(f"{db}.progress_quarantine", path=f"{out}/quarantine", source="parquet")
+    spark.catalog.createTable(f"{db}.progress", path=f"{out}/parsed", source="parquet")
+    return spark.table(f"{db}.progress")
 
 
 def progress_line_errors(spark: SparkSession, folder: str) -> DataFrame:
