@@ -35,3 +35,32 @@ def test_modification_times_rise_in_list_order(spark):
     files.set_modification_times(spark, paths, 1_000_000_000_000)
     times = [os.path.getmtime(files.local_path(p)) for p in paths]
     assert all(a < b for a, b in zip(times, times[1:]))
+
+
+def test_staging_layout(spark):
+    import os
+    import re
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from eventide.sources import files
+    from eventide.sources.staging import PAD_COL, stage_ticks
+    from tests.helpers import ts
+
+    # Made up for the test: feed b has no row in tick 2, tick 3 has one row only.
+    rows_a = [(t, i, ts("2026-03-02 08:00:00")) for t in (0, 1, 2) for i in range(40)] + [(3, 1, ts("2026-03-02 08:00:05"))]
+    rows_b = [(t, i, ts("2026-03-02 08:00:00")) for t in (0, 1) for i in range(40)]
+    schema = "batch_no bigint, id bigint, event_time timestamp"
+    feeds = {"a": spark.createDataFrame(rows_a, schema), "b": spark.createDataFrame(rows_b, schema)}
+    out = f"{files.new_work_dir(spark, 'staging_test')}/staged"
+    folders = stage_ticks(spark, feeds, out, k=3, n_ticks=4)
+    for name, folder in folders.items():
+        paths = [files.local_path(p) for p in spark.read.parquet(folder).inputFiles()]
+        per_tick = Counter(int(re.search(r"/batch_no=(\d+)/", p).group(1)) for p in paths)
+        assert per_tick == {0: 3, 1: 3, 2: 3, 3: 3}
+        order = sorted(paths, key=os.path.getmtime)
+        ticks_in_time_order = [int(re.search(r"/batch_no=(\d+)/", p).group(1)) for p in order]
+        assert ticks_in_time_order == sorted(ticks_in_time_order)
+        real = spark.read.parquet(folder).where(~F.col(PAD_COL)).count()
+        assert real == len(rows_a if name == "a" else rows_b)
