@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.windows import duration_us, window_start
+from eventide.sources import files
 
 RESULT_SCHEMA = "window_start timestamp, id bigint, n_events bigint, last_batch_id bigint, window_minute bigint"
 
 
 def _read_results(spark: SparkSession, table_dir: str) -> DataFrame:
-    from eventide.sources import files
-
     if not files.exists(spark, table_dir):
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.schema(RESULT_SCHEMA).parquet(table_dir)
@@ -66,12 +65,13 @@ def upsert_window_counts(
         F.when(changed, F.lit(batch_id)).otherwise(F.col("c.last_batch_id")).cast("bigint").alias("last_batch_id"),
         F.coalesce(F.col("c.window_minute"), F.col("d.window_minute")).alias("window_minute"),
     )
-    stage = f"{staging_dir.rstrip('/')}/batch={batch_id}"
-    out.write.mode("overwrite").parquet(stage)
+    if files.exists(spark, table_dir):
+        # The merge reads the partitions it overwrites, so it is written aside first.
+        stage = f"{staging_dir.rstrip('/')}/batch={batch_id}"
+        out.write.mode("overwrite").parquet(stage)
+        out = spark.read.schema(RESULT_SCHEMA).parquet(stage)
     (
-        spark.read.schema(RESULT_SCHEMA)
-        .parquet(stage)
-        .repartition("window_minute")
+        out.repartition("window_minute")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_minute")
