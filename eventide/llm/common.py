@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from eventide.sources.files import new_work_dir
 #: A word is a run of characters other than the ASCII blanks.
 BLANKS = r"[\x20\x09-\x0D]+"
 
-_BLANK_PAIR = re.compile(r"\s\s|\0")
+_BLANK_PAIRS = ("  ", "\n\n", " \n", "\n ")
 _BEFORE_BLANK = re.compile(r"(?<=\S)(?=[ \n])")
 
 
@@ -26,7 +29,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     instead of computing (or sampling) their input again.
     """
     path = new_work_dir(df.sparkSession, label) + "/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -51,7 +54,7 @@ def segments(text: str) -> list[str]:
     blanks, which plain string methods cut several times faster; that may add
     empty segments.
     """
-    if _BLANK_PAIR.search(text):
+    if any(pair in text for pair in _BLANK_PAIRS) or not text.replace("\n", "").isprintable():
         return _BEFORE_BLANK.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
@@ -90,3 +93,50 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     if path.startswith("/"):
         return pafs.LocalFileSystem(), path
     return pafs.FileSystem.from_uri(path)
+
+
+class WordHashes(dict):
+    """64-bit hash per word, remembered per Python worker up to ``limit`` words."""
+
+    def __init__(self, limit: int = 500_000):
+        super().__init__()
+        self.limit = limit
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+    def of(self, found: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+
+
+word_hashes = WordHashes()
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly, so that any of their bits can serve as a hash."""
+    values = (values ^ values >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ values >> np.uint64(32)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Groups of rows with equal ``keys`` from batches sorted by them, one group in memory at a time."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if not len(table):
+            continue
+        columns = [table[key].to_numpy() for key in keys]
+        starts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        if held and any(held[-1][k][-1].as_py() != c[0] for k, c in zip(keys, columns, strict=True)):
+            yield pa.concat_tables(held)
+            held = []
+        for start, end in pairwise([0, *starts.tolist(), len(table)]):
+            if start:
+                yield pa.concat_tables(held)
+                held = []
+            held.append(table.slice(start, end - start))
+    if held:
+        yield pa.concat_tables(held)

@@ -13,7 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import curriculum, host_rules, sentencepiece_codec, token_records, warc_archive, winnowing
+from eventide.llm import (
+    curriculum,
+    host_rules,
+    repeated_passages,
+    sentencepiece_codec,
+    shingle_join,
+    token_records,
+    warc_archive,
+    winnowing,
+)
 from eventide.llm.common import staged, word_count
 
 #: Mixing weights of the sources in name order, and how each weight moves over the run.
@@ -73,3 +82,16 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return shingle_join.linked_documents(_read(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without 50-word passages of earlier documents."""
+    reduced = repeated_passages.with_removals(_read(spark, folder, "documents").select("doc_id", "text"))
+    return reduced.select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256")
+    )

@@ -46,17 +46,24 @@ def _crc_tables() -> np.ndarray:
 
 
 _TABLES = _crc_tables()
+_FLAT, _FIRST = _TABLES.ravel(), _TABLES[0].tolist()
+_PLACES = np.arange(_BLOCK - 1, -1, -1) * 256
 
 
 def masked_crc32c(data: bytes) -> int:
     """CRC-32C, rotated and offset as record files store it."""
-    state = 0xFFFFFFFF
-    for start in range(0, len(data), _BLOCK):
-        block = np.frombuffer(data, np.uint8, min(_BLOCK, len(data) - start), start).copy()
-        n = len(block)
-        head = np.frombuffer(struct.pack("<I", state), np.uint8)[:n]
-        block[: len(head)] ^= head
-        state = int(np.bitwise_xor.reduce(_TABLES[np.arange(n - 1, -1, -1), block])) ^ (state >> (8 * n) if n < 4 else 0)
+    state, whole = 0xFFFFFFFF, len(data) // _BLOCK * _BLOCK
+    if len(data) - whole >= 4:
+        whole = len(data)
+    # CRCs are linear: each byte contributes by its distance from the end, and
+    # the state of the blocks before counts as part of the first four bytes.
+    for start in range(0, whole, _BLOCK):
+        block = np.frombuffer(data, np.uint8, min(_BLOCK, whole - start), start)
+        places = _PLACES[-len(block) :] + block
+        places[:4] = _PLACES[-len(block) :][:4] + (block[:4] ^ np.frombuffer(state.to_bytes(4, "little"), np.uint8))
+        state = int(np.bitwise_xor.reduce(_FLAT.take(places)))
+    for byte in data[whole:]:
+        state = _FIRST[(state ^ byte) & 0xFF] ^ state >> 8
     crc = state ^ 0xFFFFFFFF
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
@@ -104,8 +111,8 @@ class ByteLevelEncoder:
             raise ValueError("only byte-level tokenizers without a normalizer are supported")
         self.split = byte_level.pre_tokenize_str
         self.code = "I" if self.tokenizer.get_vocab_size() > 1 << 16 else "H"
-        self.segments = SegmentCache(self._segment)
-        self.tokens = SegmentCache(self._token)
+        self.segments = SegmentCache(self._segment, 500_000)
+        self.tokens = SegmentCache(self._token, 300_000)
 
     def _token(self, token: str) -> bytes:
         return array(self.code, [t.id for t in self.tokenizer.model.tokenize(token)]).tobytes()
