@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.llm import (
     curriculum,
     host_rules,
+    partial_matching,
     repeated_passages,
     sentencepiece_codec,
     shingle_join,
@@ -95,3 +96,10 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     return reduced.select(
         "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a model trained on six in seven of them."""
+    docs = _read(spark, folder, "documents")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    return partial_matching.text_scores(docs.withColumn("held_out", fold == 2))
