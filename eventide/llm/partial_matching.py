@@ -95,6 +95,14 @@ def trie(runs: DataFrame) -> DataFrame:
         "shiftleft(shiftright(run, 56) - 1, 56) | shiftright(run & (shiftleft(1L, 56) - 1), 8) AS context",
         "shiftleft(shiftright(run, 56) - 1, 56)"
         " | (run & (shiftleft(1L, cast(8 * (shiftright(run, 56) - 1) AS int)) - 1)) AS suffix",
+        # The blank before a word begins the longest context there is.
+        "shiftright(run, 56) > 1 AND"
+        " (shiftright(run, cast(8 * (shiftright(run, 56) - 1) AS int)) & 255) = 32 AS from_blank",
+    )
+    # Update exclusion: a byte counts in a shorter context once per longer one that saw it.
+    longer = nodes.groupBy("label", F.col("suffix").alias("run")).agg(F.count("*").alias("longer"))
+    nodes = nodes.join(longer, ["label", "run"], "left").withColumn(
+        "n", F.when(F.col("from_blank"), F.col("n")).otherwise(F.coalesce("longer", "n"))
     )
     contexts = nodes.groupBy("label", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     seen = nodes.join(contexts, ["label", "context"]).withColumn("p", (F.col("n") - DISCOUNT) / F.col("total"))
