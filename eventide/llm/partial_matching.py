@@ -113,7 +113,8 @@ def trie(runs: DataFrame) -> DataFrame:
     back = seen.join(shorter, ["label", "suffix"], "left").groupBy("label", F.col("context").alias("run")).agg(
         F.log10(F.first("escape") / F.greatest(1 - excluded, F.lit(1e-12))).alias("log_back")
     )
-    return seen.select("label", "run", F.log10("p").alias("log_p")).join(back, ["label", "run"], "full")
+    nodes = seen.select("label", "run", F.log10("p").cast("float").alias("log_p")).join(back, ["label", "run"], "full")
+    return nodes.withColumn("log_back", F.col("log_back").cast("float"))
 
 
 def word_scores(vocabulary: list[bytes], nodes: pd.Index, log_p: np.ndarray, log_back: np.ndarray) -> np.ndarray:
@@ -144,13 +145,13 @@ def word_scores(vocabulary: list[bytes], nodes: pd.Index, log_p: np.ndarray, log
 
 
 CHUNKS = (
-    "chunk long, doc_id long, held_out boolean, tokens binary, number long, word binary, n long, "
+    "chunk long, doc_id long, held_out boolean, tokens binary, words array<binary>, "
     "label string, runs array<long>, counts array<long>"
 )
 _CHUNKS = pa.schema(
     [
         ("chunk", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("tokens", pa.binary()),
-        ("number", pa.int64()), ("word", pa.binary()), ("n", pa.int64()),
+        ("words", pa.list_(pa.binary())),
         ("label", pa.string()), ("runs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
     ]
 )
@@ -175,7 +176,7 @@ def _chunk(chunk: int, docs: list[tuple]) -> Iterator[pa.RecordBatch]:
         counts[:, i] = np.bincount(np.concatenate(own), minlength=len(vocabulary))
     same = [chunk] * len(docs)
     yield _rows(chunk=same, doc_id=[d[0] for d in docs], held_out=[d[2] for d in docs], tokens=[t.tobytes() for t in tokens])
-    yield _rows(chunk=[chunk] * len(vocabulary), number=np.arange(len(vocabulary)), word=vocabulary, n=counts.sum(axis=1))
+    yield _rows(chunk=[chunk], words=[vocabulary], counts=[counts.sum(axis=1)])
     if not labels:
         counts = np.zeros((len(vocabulary), 1), np.int64)
     runs, sums = distinct_runs(vocabulary, counts)
@@ -187,12 +188,12 @@ def _chunk(chunk: int, docs: list[tuple]) -> Iterator[pa.RecordBatch]:
 
 def _score_chunk(own: pa.Table, model: pa.Table, train_tokens: int, distinct_words: int) -> pa.Table:
     """Scores of a chunk's documents from its slice of word counts and trie nodes."""
-    is_word = own["word"].is_valid()
-    vocabulary = own.filter(is_word).sort_by("number")["word"].to_pylist()
+    chunk_words = own.filter(own["words"].is_valid()).combine_chunks()
+    vocabulary = chunk_words["words"][0].as_py()
+    counts = chunk_words["counts"][0].values.to_numpy().copy()
     docs = own.filter(own["tokens"].is_valid())
-    is_count = model["number"].is_valid()
-    counts = np.zeros(len(vocabulary), np.int64)
-    counts[model.filter(is_count)["number"].to_numpy()] = model.filter(is_count)["n"].to_numpy()
+    elsewhere = model.filter(model["number"].is_valid())
+    counts[elsewhere["number"].to_numpy()] = elsewhere["n"].to_numpy()
 
     nodes = model.filter(model["run"].is_valid())
     place, runs = pd.factorize(nodes["run"].to_numpy())
@@ -217,7 +218,7 @@ def _score_chunk(own: pa.Table, model: pa.Table, train_tokens: int, distinct_wor
     return pa.Table.from_arrays([docs["doc_id"], docs["held_out"], *columns], names=names)
 
 
-def text_scores(docs: DataFrame, label: str = "lang", chunk_bytes: int = 1 << 24) -> DataFrame:
+def text_scores(docs: DataFrame, label: str = "lang", chunk_bytes: int = 1 << 25) -> DataFrame:
     """log10 probabilities of all texts under a model trained on those not ``held_out``.
 
     ``docs`` has ``doc_id``, ``text``, ``held_out`` and the column ``label``.
@@ -244,19 +245,20 @@ def text_scores(docs: DataFrame, label: str = "lang", chunk_bytes: int = 1 << 24
             yield from _chunk(number, held)
 
     table = staged(rows.mapInArrow(chunks, CHUNKS), "text-chunks")
-    vocabulary = table.where("word is not null").select("chunk", "number", "word", "n")
-    counts = vocabulary.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
+    vocabulary = table.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "counts")))
+    vocabulary = vocabulary.select("chunk", F.col("pos").alias("number"), F.xxhash64("col.words").alias("word"), "col.counts")
+    counts = vocabulary.groupBy("word").agg(F.sum("counts").alias("n"), F.count("*").alias("chunks"))
+    counts = staged(counts.where("n > 0"), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()  # one row
-    counted = table.where("counts is not null").select("label", F.explode(F.arrays_zip("runs", "counts")).alias("r"))
+    # A chunk knows the counts of words that no other chunk has.
+    common = vocabulary.drop("counts").join(counts.where("chunks > 1"), "word").select("chunk", "number", "n")
+    counted = table.where("label is not null").select("label", F.explode(F.arrays_zip("runs", "counts")).alias("r"))
     nodes = trie(counted.select("label", F.col("r.runs").alias("run"), F.col("r.counts").alias("n")))
-    asked = table.where("runs is not null and counts is null").select("chunk", F.explode("runs").alias("run"))
-    model = (
-        vocabulary.drop("n").join(counts, "word").select("chunk", "number", "n")
-        .unionByName(asked.join(nodes, "run"), allowMissingColumns=True)
-    )
+    asked = table.where("runs is not null and label is null").select("chunk", F.explode("runs").alias("run"))
+    model = common.unionByName(asked.join(nodes, "run"), allowMissingColumns=True)
     # Both sides come from one table; new names for one of them keep Spark from mixing them up.
-    own = table.where("tokens is not null or word is not null").select(
-        *(F.col(c).alias(c) for c in ("chunk", "doc_id", "held_out", "tokens", "number", "word"))
+    own = table.where("tokens is not null or words is not null").select(
+        *(F.col(c).alias(c) for c in ("chunk", "doc_id", "held_out", "tokens", "words", "counts"))
     )
     tokens, distinct = total["tokens"], total["words"]
     return own.groupBy("chunk").cogroup(model.groupBy("chunk")).applyInArrow(
