@@ -17,9 +17,8 @@ micro-batch behaves as follows under Spark's event-time watermark with delay
 These functions compute all of that from the data with batch DataFrame
 operations, so the numbers a streaming job would produce (or did produce) can
 be reported, audited and reconciled at any size. The per-tick summary has one
-row per arrival tick; it is computed once, cached, size-checked and joined
-back to the rows with a broadcast, so the rows themselves are never shuffled
-to attach their tick's watermark.
+row per arrival tick; written once, it is small enough for Spark to broadcast,
+so the rows themselves are not shuffled to attach their tick's watermark.
 """
 
 from __future__ import annotations
@@ -28,10 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.windows import duration_us, truncate_ms, window_end, window_start
-from eventide.operators.joins import join_small
-
-#: Bound on distinct arrival ticks for the broadcast of the per-tick summary.
-MAX_TICKS_BROADCAST = 2_000_000
 
 
 def tick_marks(
@@ -107,7 +102,7 @@ def tag_rows(
     m = marks.select(
         F.col("tick").alias("_tick"), "tick_idx", "watermark", "drop_cutoff", "final_mark", *extra
     )
-    tagged = join_small(rows, m, on=F.col(tick_col) == F.col("_tick"), how="left", max_rows=MAX_TICKS_BROADCAST)
+    tagged = rows.join(m, F.col(tick_col) == F.col("_tick"), "left")
     tagged = tagged.drop("_tick")
     start = window_start(time_col, width)
     tagged = tagged.withColumn("window_start", start).withColumn("window_end", window_end("window_start", width))
@@ -214,7 +209,7 @@ def append_state_growth(tagged: DataFrame, marks: DataFrame, keys: tuple[str, ..
         .where(F.col("kind") == 0)
         .select(F.col("value").alias("_end"), "leave")
     )
-    keyed = join_small(entering, leave, on=F.col("window_end") == F.col("_end"), how="left", max_rows=MAX_TICKS_BROADCAST)
+    keyed = entering.join(leave, F.col("window_end") == F.col("_end"), "left")
     live = keyed.where(F.col("leave").isNull() | (F.col("leave") > F.col("enter")))
     deltas = live.select(F.col("enter").alias("idx"), F.lit(1).alias("delta")).unionByName(
         live.where(F.col("leave").isNotNull()).select(F.col("leave").alias("idx"), F.lit(-1).alias("delta"))

@@ -34,10 +34,12 @@ def validate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     from eventide.plans.table_jobs import new_database
 
     out = f"{files.new_work_dir(spark, 'validated_feeds')}/feeds"
-    ops.validated(read_feeds(spark, folder)).write.partitionBy("outcome").parquet(out)
+    rows = ops.validated(read_feeds(spark, folder))
+    rows.write.partitionBy("outcome").parquet(out)
+    stored = rows.drop("outcome").schema
     db = new_database(spark, "validated")
     for outcome, table in (("clean", "clean_events"), ("quarantine", "quarantined_events")):
-        spark.catalog.createTable(f"{db}.{table}", path=f"{out}/outcome={outcome}", source="parquet")
+        spark.catalog.createTable(f"{db}.{table}", path=f"{out}/outcome={outcome}", source="parquet", schema=stored)
     quarantine = spark.table(f"{db}.quarantined_events")
     return quarantine.select("table_name", "batch_no", "id", "event_time", "event_type", "reason")
 

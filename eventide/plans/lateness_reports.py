@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import lateness as L
+from eventide.sources import files
 from eventide.sources.tables import (
     ERROR_EVENTS,
     LATE_ERROR_EVENTS,
@@ -29,7 +30,7 @@ WIDTH = "1 minute"
 def _tagged(spark: SparkSession, folder: str, feeds=(ERROR_EVENTS, LATE_ERROR_EVENTS), first_input_only=False):
     rows = read_feeds(spark, folder, feeds).select("table_name", "batch_no", "id", "event_time")
     inputs = [F.col("table_name") == feeds[0]] if first_input_only else None
-    marks = L.tick_marks(rows, delay=DELAY, inputs=inputs).cache()
+    marks = files.written(L.tick_marks(rows, delay=DELAY, inputs=inputs), "ticks")
     return L.tag_rows(rows, marks, width=WIDTH), marks
 
 
@@ -230,7 +231,7 @@ def clean_feed_model(spark: SparkSession, folder: str) -> DataFrame:
 
     good = validated(read_feeds(spark, folder, EVENT_FEEDS)).where(F.col("outcome") == "clean")
     rows = good.select("batch_no", "id", "event_time", "event_type")
-    marks = L.tick_marks(rows, delay=DELAY).cache()
+    marks = files.written(L.tick_marks(rows, delay=DELAY), "ticks")
     tagged = L.tag_rows(rows, marks, width=WIDTH)
     return L.emitted_counts(tagged, keys=("id", "event_type"))
 

@@ -7,10 +7,9 @@ the calls go through the session's Hadoop configuration.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -60,7 +59,7 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     This is the cluster's ``spark.checkpoint.dir``. When it is unset and Spark
-    runs in local mode, a fresh folder is created and registered as the
+    runs in local mode, a fresh folder under its warehouse is registered as the
     checkpoint directory; on a cluster an unset directory is an error, since a
     machine-local folder would not survive the loss of an executor.
     """
@@ -74,7 +73,7 @@ def work_root(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="eventide-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
@@ -88,6 +87,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write a summary once and read it back.
+
+    Later stages reread its files, and Spark knows their size, so it
+    broadcasts the summary in joins only while it is small.
+    """
+    path = f"{new_work_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with ``os``."""
     if path.startswith("file:"):

@@ -13,8 +13,8 @@ import math
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-#: Target input bytes per state partition of a stateful stream.
-BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+#: Stored input bytes per state partition: about a million rows at four bytes each.
+BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 
 
 @contextlib.contextmanager
@@ -39,15 +39,15 @@ def session_conf(spark: SparkSession, **settings: str):
                 spark.conf.set(k, v)
 
 
-def state_partitions(bytes_per_batch: float, upper: int) -> int:
-    """State partitions for a stateful stream: enough for ~128 MB per partition per batch.
+def state_partitions(bytes_held: float) -> int:
+    """State partitions for a stateful stream, by the stored size of the input whose keys it holds.
 
-    Each micro-batch shuffles into this many state partitions, and every one
-    of them loads and commits a state version per batch, so tiny batches want
-    few partitions while large batches need many. ``upper`` caps the value
-    (normally the session's shuffle partitions).
+    An append-mode count holds the rows of all windows that the watermark
+    leaves open, a complete-mode count those of the whole input. Every
+    partition loads and commits a state version per micro-batch, so small
+    streams want few, but their number grows with the keys held.
     """
-    return max(1, min(upper, math.ceil(bytes_per_batch / BYTES_PER_STATE_PARTITION)))
+    return max(1, math.ceil(bytes_held / BYTES_PER_STATE_PARTITION))
 
 
 def start_with_partitions(writer: DataStreamWriter, spark: SparkSession, n_partitions: int, path: str | None = None) -> StreamingQuery:

@@ -38,16 +38,35 @@ def upsert_window_counts(
     key: str = "id",
     width: str = "1 minute",
 ) -> None:
-    """Merge one micro-batch's counts into the results table at ``table_dir``."""
+    """Merge one micro-batch's counts into the results table at ``table_dir``.
+
+    The merged partitions are first written aside, then moved into the table.
+    A replayed micro-batch takes the finished ones from there: the table may
+    have lost a partition that the failed attempt was about to replace.
+    """
     spark = batch.sparkSession
-    delta = (
-        batch.where(F.col(time_col).isNotNull())
-        .groupBy(window_start(time_col, width).alias("window_start"), F.col(key).alias("id"))
-        .agg(F.count(F.lit(1)).alias("n_new"))
-        .withColumn("window_minute", F.floor(F.unix_micros("window_start") / F.lit(duration_us(width))).cast("bigint"))
-    ).cache()
+    stage = f"{staging_dir.rstrip('/')}/batch={batch_id}"
+    if not files.exists(spark, f"{stage}/_SUCCESS"):
+        counts = batch.where(F.col(time_col).isNotNull()).groupBy(
+            window_start(time_col, width).alias("window_start"), F.col(key).alias("id")
+        )
+        minute = F.floor(F.unix_micros("window_start") / F.lit(duration_us(width))).cast("bigint")
+        delta = counts.agg(F.count(F.lit(1)).alias("n_new")).withColumn("window_minute", minute)
+        _merged(delta, batch_id, table_dir).write.mode("overwrite").parquet(stage)
+    (
+        spark.read.schema(RESULT_SCHEMA).parquet(stage)
+        .hint("rebalance", "window_minute")  # splits a minute with many ids over several tasks and files
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("window_minute")
+        .parquet(table_dir)
+    )
+
+
+def _merged(delta: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """All rows of the minutes that ``delta`` touches, with its counts added once."""
     touched = delta.select("window_minute").distinct()
-    current = _read_results(spark, table_dir).join(F.broadcast(touched), "window_minute", "left_semi")
+    current = _read_results(delta.sparkSession, table_dir).join(touched, "window_minute", "left_semi")
     merged = current.alias("c").join(
         delta.alias("d"),
         (F.col("c.window_minute") == F.col("d.window_minute")) & F.col("c.id").eqNullSafe(F.col("d.id")),
@@ -58,26 +77,13 @@ def upsert_window_counts(
         F.coalesce(F.col("d.n_new"), F.lit(0))
     )
     changed = F.col("d.n_new").isNotNull() & ~already
-    out = merged.select(
+    return merged.select(
         F.coalesce(F.col("c.window_start"), F.col("d.window_start")).alias("window_start"),
         F.when(F.col("c.window_minute").isNotNull(), F.col("c.id")).otherwise(F.col("d.id")).alias("id"),
         new_total.cast("bigint").alias("n_events"),
         F.when(changed, F.lit(batch_id)).otherwise(F.col("c.last_batch_id")).cast("bigint").alias("last_batch_id"),
         F.coalesce(F.col("c.window_minute"), F.col("d.window_minute")).alias("window_minute"),
     )
-    if files.exists(spark, table_dir):
-        # The merge reads the partitions it overwrites, so it is written aside first.
-        stage = f"{staging_dir.rstrip('/')}/batch={batch_id}"
-        out.write.mode("overwrite").parquet(stage)
-        out = spark.read.schema(RESULT_SCHEMA).parquet(stage)
-    (
-        out.repartition("window_minute")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_minute")
-        .parquet(table_dir)
-    )
-    delta.unpersist()
 
 
 def start_upsert_stream(stream: DataFrame, table_dir: str, staging_dir: str, checkpoint: str, **kwargs):

@@ -56,10 +56,10 @@ def test_md5_bucket_matches_python(spark):
 
 
 def test_rowwise_normalisation_matches_python(spark):
-    from eventide.functions.event_types import with_normalized_type_rowwise
+    from eventide.functions.event_types import with_normalized_type
 
     # Made-up spellings for the test: case, tabs, full-width letters, odd white space.
     values = ["login", " Login\t", "ｌｏｇｉｎ", "\x1clogin\x1f", "ERROR\n", "　error　", "", "log in", None, "é", "ﬁle"]
     df = spark.createDataFrame([(v,) for v in values], "event_type string")
-    got = {r.event_type: r.normalized for r in with_normalized_type_rowwise(df).collect()}
+    got = {r.event_type: r.normalized for r in with_normalized_type(df).collect()}
     assert got == {v: normalize_text(v) for v in values}

@@ -14,9 +14,9 @@ def test_files_per_tick():
 
 
 def test_state_partitions():
-    assert state_partitions(1_000, 200) == 1
-    assert state_partitions(10_000 * MB, 200) == 79
-    assert state_partitions(10**15, 200) == 200
+    assert state_partitions(1_000) == 1
+    assert state_partitions(400 * MB) == 100
+    assert state_partitions(2 * 400 * MB) == 200
 
 
 def test_modification_times_rise_in_list_order(spark):
