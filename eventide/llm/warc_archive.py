@@ -68,9 +68,9 @@ def record(page_id, url, payload: bytes | None, size: int, digest: bytes, refers
 
 
 def train(records: list[bytes], size: int) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary from these records; None if they are too few to train one."""
+    """A dictionary from these records, an eighth of their size at most; None if they are too few to train one."""
     try:
-        return zstandard.train_dictionary(size, records, k=200, d=8)
+        return zstandard.train_dictionary(min(size, sum(map(len, records)) // 8), records, k=200, d=8)
     except zstandard.ZstdError:
         return None
 
