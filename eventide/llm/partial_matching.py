@@ -32,6 +32,8 @@ from eventide.llm.common import slices, staged, words
 
 #: Longest context in bytes; with the byte that follows and a length byte it fits a 64-bit code.
 ORDER = 4
+#: Words whose byte runs are in memory at a time.
+PART = 50_000
 #: Taken off each byte's count in a context, to pay for the escape.
 DISCOUNT = 0.5
 #: The token that ends a text. No word contains it.
@@ -69,14 +71,22 @@ def byte_runs(vocabulary: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np
 
 def distinct_runs(vocabulary: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct byte runs of the words, and how often each occurs in ``counts`` (words x labels) copies."""
-    owner, codes, counted = byte_runs(vocabulary)
     found, sums = [], []
-    for code in codes:
-        used = counted & (code != 0)
-        numbers, distinct = pd.factorize(code[used])
-        found.append(distinct)
-        sums.append(np.stack([np.bincount(numbers, c[owner[used]], len(distinct)) for c in counts.T], axis=1))
-    return np.concatenate(found), np.concatenate(sums).astype(np.int64)
+    for start in range(0, len(vocabulary), PART):
+        owner, codes, counted = byte_runs(vocabulary[start : start + PART])
+        for code in codes:
+            used = counted & (code != 0)
+            totals = _totals(code[used], counts[start + owner[used]])
+            found.append(totals[0])
+            sums.append(totals[1])
+    return _totals(np.concatenate(found), np.concatenate(sums))
+
+
+def _totals(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes and the sums of their rows in ``counts``."""
+    numbers, distinct = pd.factorize(codes)
+    sums = [np.bincount(numbers, column, len(distinct)) for column in counts.T]
+    return distinct, np.stack(sums, axis=1).astype(np.int64)
 
 
 def trie(runs: DataFrame) -> DataFrame:
@@ -164,18 +174,15 @@ def _rows(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=_CHUNKS)
 
 
-def _chunk(chunk: int, docs: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _chunk(chunk: int, vocabulary: list[bytes], docs: list[tuple]) -> Iterator[pa.RecordBatch]:
     """Rows of one chunk: its documents as word numbers, its words, and its byte runs (all, then counted per label)."""
-    numbers = _Numbers()
-    tokens = [np.fromiter(map(numbers.__getitem__, [*words(t), END]), np.uint32) for _, t, _, _ in docs]
-    vocabulary = list(numbers)
     labels = sorted({label for _, _, held_out, label in docs if not held_out})
     counts = np.zeros((len(vocabulary), len(labels)), np.int64)
     for i, label in enumerate(labels):
-        own = [t for t, (_, _, held_out, of) in zip(tokens, docs, strict=True) if not held_out and of == label]
+        own = [tokens for _, tokens, held_out, of in docs if not held_out and of == label]
         counts[:, i] = np.bincount(np.concatenate(own), minlength=len(vocabulary))
     same = [chunk] * len(docs)
-    yield _rows(chunk=same, doc_id=[d[0] for d in docs], held_out=[d[2] for d in docs], tokens=[t.tobytes() for t in tokens])
+    yield _rows(chunk=same, doc_id=[d[0] for d in docs], held_out=[d[2] for d in docs], tokens=[d[1].tobytes() for d in docs])
     yield _rows(chunk=[chunk], words=[vocabulary], counts=[counts.sum(axis=1)])
     if not labels:
         counts = np.zeros((len(vocabulary), 1), np.int64)
@@ -201,8 +208,8 @@ def _score_chunk(own: pa.Table, model: pa.Table, train_tokens: int, distinct_wor
     shape = (len(runs) + 1, max(len(labels), 1))
     log_p, log_back = np.full(shape, np.nan), np.full(shape, np.nan)
     log_p[place, label], log_back[place, label] = nodes["log_p"].to_numpy(), nodes["log_back"].to_numpy()
-    index, step = pd.Index(runs, dtype="int64"), 50_000
-    parts = [word_scores(vocabulary[i : i + step], index, log_p, log_back) for i in range(0, len(vocabulary), step)]
+    index = pd.Index(runs, dtype="int64")
+    parts = [word_scores(vocabulary[i : i + PART], index, log_p, log_back) for i in range(0, len(vocabulary), PART)]
     scores = np.concatenate(parts)
     base = np.log10((counts + 1) / (train_tokens + distinct_words + 1))
 
@@ -233,16 +240,17 @@ def text_scores(docs: DataFrame, label: str = "lang", chunk_bytes: int = 1 << 25
     rows = docs.select(F.col("doc_id").cast("long"), lowered, "held_out", F.coalesce(F.col(label), F.lit("")))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in slices(batches):
-            for doc in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.append(doc)
-                size += len(doc[1])
+        number, numbers, held, size = TaskContext.get().partitionId() << 32, _Numbers(), [], 0
+        for batch in slices(batches, 200):
+            for doc_id, text, held_out, of in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                tokens = np.fromiter(map(numbers.__getitem__, [*words(text), END]), np.uint32)
+                held.append((doc_id, tokens, held_out, of))
+                size += len(text)
                 if size >= chunk_bytes:
-                    yield from _chunk(number, held)
-                    number, held, size = number + 1, [], 0
+                    yield from _chunk(number, list(numbers), held)
+                    number, numbers, held, size = number + 1, _Numbers(), [], 0
         if held:
-            yield from _chunk(number, held)
+            yield from _chunk(number, list(numbers), held)
 
     table = staged(rows.mapInArrow(chunks, CHUNKS), "text-chunks")
     vocabulary = table.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "counts")))

@@ -125,7 +125,7 @@ def write_archives(
         compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
         fs, path = file_system(name)
         count = 0
-        with fs.open_output_stream(path) as out:
+        with fs.open_output_stream(path, compression=None) as out:
             if dictionary:
                 packed = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed)
@@ -208,7 +208,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
             for name in batch.column("path").to_pylist():
                 fs, path = file_system(name)
                 rows, held = [], 0
-                with fs.open_input_stream(path) as stream:
+                with fs.open_input_stream(path, compression=None) as stream:
                     for row in parse(open_archive(stream)):
                         rows.append(row)
                         held += 200 + payloads * row["payload_bytes"]

@@ -90,8 +90,8 @@ def test_archives_round_trip(spark):
 
 
 def test_archive_dictionary_leads_the_file(spark):
-    pages = spark.range(300).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("<html><body class=main>" * 9), F.sha2(F.col("id").cast("string"), 256)).alias("html"))
-    path = warc_archive.write_archives(pages.coalesce(1)).first()["path"].removeprefix("file:")
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("<html><body class=main>" * 9), F.sha2(F.col("id").cast("string"), 256)).alias("html"))
+    path = warc_archive.write_archives(pages).first()["path"].removeprefix("file:")
     with open("/" + path.lstrip("/"), "rb") as f:
         assert int.from_bytes(f.read(4), "little") == warc_archive.DICTIONARY_FRAME
 
