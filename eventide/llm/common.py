@@ -66,7 +66,7 @@ class SegmentCache(dict):
     from which segments still in use are taken over.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 250_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 150_000):
         super().__init__({"": b""})
         self.encode, self.limit, self.old = encode, limit, {}
 
@@ -98,7 +98,7 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
 class WordHashes(dict):
     """64-bit hash per word, remembered per Python worker up to ``limit`` words."""
 
-    def __init__(self, limit: int = 250_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 

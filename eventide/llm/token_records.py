@@ -111,8 +111,8 @@ class ByteLevelEncoder:
             raise ValueError("only byte-level tokenizers without a normalizer are supported")
         self.split = byte_level.pre_tokenize_str
         self.code = "I" if self.tokenizer.get_vocab_size() > 1 << 16 else "H"
-        self.segments = SegmentCache(self._segment, 250_000)
-        self.tokens = SegmentCache(self._token, 150_000)
+        self.segments = SegmentCache(self._segment)
+        self.tokens = SegmentCache(self._token, 100_000)
 
     def _token(self, token: str) -> bytes:
         return array(self.code, [t.id for t in self.tokenizer.model.tokenize(token)]).tobytes()
