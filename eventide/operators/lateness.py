@@ -242,8 +242,23 @@ def loss_per_window(tagged: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataF
     )
 
 
+def tick_windows(
+    rows: DataFrame, tick_col: str = "batch_no", time_col: str = "event_time", width: str = "1 minute"
+) -> DataFrame:
+    """Rows per arrival tick and window: their number ``n`` and, under the time column's name, the newest time.
+
+    All rows of a tick and window share one fate under any watermark, so this
+    summary stands for them. Rows without a time form a window of their own.
+    """
+    return (
+        rows.groupBy(tick_col, window_start(time_col, width).alias("_window"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(time_col).alias(time_col))
+        .drop("_window")
+    )
+
+
 def delay_tradeoff(
-    rows: DataFrame,
+    windows: DataFrame,
     delays: list[str],
     tick_col: str = "batch_no",
     time_col: str = "event_time",
@@ -252,13 +267,14 @@ def delay_tradeoff(
     """For each candidate watermark delay: rows dropped as late, emitted and left open.
 
     A short delay closes windows early and drops more late rows; a long one
-    drops fewer but keeps more windows open in state. The per-tick marks of
-    every delay form one small table (ticks x delays), so the rows are read
-    once and each meets one mark per delay in a broadcast join.
+    drops fewer but keeps more windows open in state. ``windows`` is the
+    summary that :func:`tick_windows` makes, preferably written, since the
+    marks of every delay are derived from it; only its rows, not the events,
+    meet one mark per delay.
     """
     parts = None
     for d in delays:
-        m = tick_marks(rows, tick_col, time_col, d).select(
+        m = tick_marks(windows, tick_col, time_col, d).select(
             F.lit(duration_us(d) // 60_000_000).cast("bigint").alias("delay_minutes"),
             "tick",
             "tick_idx",
@@ -267,10 +283,11 @@ def delay_tradeoff(
             "final_mark",
         )
         parts = m if parts is None else parts.unionByName(m)
-    tagged = tag_rows(rows, parts, tick_col, time_col, width)
+    tagged = tag_rows(windows, parts, tick_col, time_col, width)
+
+    def total(fate: str) -> Column:
+        return F.sum(F.when(F.col(fate), F.col("n")).otherwise(0)).alias(f"n_{fate}")
+
     return tagged.groupBy("delay_minutes").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("dropped"), 1)).alias("n_dropped"),
-        F.count(F.when(F.col("emitted"), 1)).alias("n_emitted"),
-        F.count(F.when(F.col("open"), 1)).alias("n_open"),
+        F.sum("n").alias("n_rows"), total("dropped"), total("emitted"), total("open")
     )

@@ -12,10 +12,11 @@ and running totals are taken in two levels so a hot id is never one task:
    over the per-(id, bucket) login counts, a table with at most one row per
    id and bucket.
 
-Duplicate probes (identical id and time) are counted once and joined back.
-Buckets of one second bound the rows any task sorts to one second of one
-id's events, while the per-id prefix table stays at most one row per second
-of history with data.
+Logins of one id and time are counted before they are shuffled, and duplicate
+probes (identical id and time) are counted once and joined back, where Spark
+splits a partition that many of them share. Buckets of one second bound what
+any task sorts to the distinct times of one id in one second, while the
+per-id prefix table stays at most one row per second of history with data.
 """
 
 from __future__ import annotations
@@ -41,18 +42,19 @@ def trailing_counts(
     span_us, bucket_us = duration_us(span), duration_us(bucket)
     p = probes.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
     keys = p.select(F.col(key).alias("k"), F.unix_micros(time_col).alias("t")).distinct()
-    points = keys.select("k", "t", (F.col("t") - F.lit(span_us)).alias("at"), F.lit(_BEFORE).alias("kind")).unionByName(
-        keys.select("k", "t", F.col("t").alias("at"), F.lit(_AT).alias("kind"))
-    )
-    ev = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
-        F.col(key).alias("k"), F.lit(None).cast("bigint").alias("t"), F.unix_micros(time_col).alias("at"), F.lit(_LOGIN).alias("kind")
+    none = F.lit(0).cast("bigint").alias("n")
+    points = keys.select("k", "t", (F.col("t") - F.lit(span_us)).alias("at"), F.lit(_BEFORE).alias("kind"), none).unionByName(
+        keys.select("k", "t", F.col("t").alias("at"), F.lit(_AT).alias("kind"), none)
     )
+    timed = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+    per_time = timed.groupBy(F.col(key).alias("k"), F.unix_micros(time_col).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    ev = per_time.select("k", F.lit(None).cast("bigint").alias("t"), "at", F.lit(_LOGIN).alias("kind"), "n")
     marks = points.unionByName(ev).withColumn("b", F.floor(F.col("at") / F.lit(bucket_us)).cast("bigint"))
 
     in_bucket = Window.partitionBy("k", "b").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = marks.withColumn("within", F.sum(F.when(F.col("kind") == _LOGIN, 1).otherwise(0)).over(in_bucket))
+    running = marks.withColumn("within", F.sum("n").over(in_bucket))
 
-    per_bucket = marks.groupBy("k", "b").agg(F.sum(F.when(F.col("kind") == _LOGIN, 1).otherwise(0)).alias("n"))
+    per_bucket = marks.groupBy("k", "b").agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("k", "b", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 

@@ -95,20 +95,21 @@ def open_state_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermark_placement_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows whose counts differ between a watermark after the union and on the first input."""
-    a = union_append_model(spark, folder).withColumnRenamed("n_events", "n_union")
-    b = first_input_append_model(spark, folder).withColumnRenamed("n_events", "n_first_input")
-    both = a.join(
-        b,
-        (a["window_start"] == b["window_start"]) & a["id"].eqNullSafe(b["id"]),
-        "full_outer",
-    ).select(
-        F.coalesce(a["window_start"], b["window_start"]).alias("window_start"),
-        F.when(a["window_start"].isNotNull(), a["id"]).otherwise(b["id"]).alias("id"),
-        F.coalesce("n_union", F.lit(0)).cast("bigint").alias("n_union"),
-        F.coalesce("n_first_input", F.lit(0)).cast("bigint").alias("n_first_input"),
+    """Windows whose counts differ between a watermark after the union and on the first input.
+
+    Both watermarks follow from one summary per tick and feed; each row then
+    gets its fate under both, and one aggregation counts them side by side.
+    """
+    rows = read_feeds(spark, folder, (ERROR_EVENTS, LATE_ERROR_EVENTS)).select("table_name", "batch_no", "id", "event_time")
+    newest = rows.groupBy("table_name", "batch_no").agg(F.max("event_time").alias("event_time"))
+    newest = files.written(newest, "newest")
+    union = files.written(L.tick_marks(newest, delay=DELAY), "ticks")
+    first = files.written(L.tick_marks(newest, delay=DELAY, inputs=[F.col("table_name") == ERROR_EVENTS]), "ticks")
+    fates = L.tag_rows(rows, union, width=WIDTH).select("batch_no", "id", "event_time", F.col("emitted").alias("in_union"))
+    counts = L.tag_rows(fates, first, width=WIDTH).where("in_union or emitted").groupBy("window_start", "id").agg(
+        F.count_if("in_union").alias("n_union"), F.count_if("emitted").alias("n_first_input")
     )
-    return both.where(F.col("n_union") != F.col("n_first_input"))
+    return counts.where("n_union != n_first_input")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating
@@ -246,8 +247,8 @@ def watermark_delay_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
     Helps choose the delay: the rows dropped at 10 minutes against what a
     shorter or longer delay would drop or hold back.
     """
-    rows = read_feeds(spark, folder, (ERROR_EVENTS, LATE_ERROR_EVENTS)).select("batch_no", "id", "event_time")
-    return L.delay_tradeoff(rows, CANDIDATE_DELAYS, width=WIDTH)
+    rows = read_feeds(spark, folder, (ERROR_EVENTS, LATE_ERROR_EVENTS))
+    return L.delay_tradeoff(files.written(L.tick_windows(rows, width=WIDTH), "tick-windows"), CANDIDATE_DELAYS, width=WIDTH)
 
 
 DELAY_TRADEOFF_SQL = """

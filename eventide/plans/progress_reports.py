@@ -33,6 +33,9 @@ def ingest_progress_log(spark: SparkSession, folder: str) -> DataFrame:
 
     out = files.new_work_dir(spark, "progress")
     classified = P.classify_lines(read_table(spark, folder, PROGRESS_LOG))
+    # Parsed once; both tables are split from the typed rows, which need no raw text unless rejected.
+    line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    classified = files.written(classified.withColumn("line", line), "classified")
     P.rejected_lines(classified).write.parquet(f"{out}/quarantine")
     P.dedupe_batches(classified).write.parquet(f"{out}/parsed")
     db = new_database(spark, "progress")
