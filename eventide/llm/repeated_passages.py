@@ -19,12 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import mixed, slices, sorted_groups, staged, word_count, word_hashes, words
+from eventide.llm.common import mixed, slices, sorted_groups, staged, word_hashes, words
 
 #: Words per hash from which minimisers are chosen.
 SEED = 8
-#: Strings that one bucket takes; the buckets of more frequent minimisers are split by text.
-BUCKET_STRINGS = 2000
+#: Windows that one bucket sorts; the buckets of more frequent minimisers are split.
+BUCKET_WINDOWS = 40_000
+#: Windows that travel as one string at most.
+STRING_WINDOWS = 1024
 LAST = (1 << 63) - 1
 
 
@@ -40,8 +42,17 @@ def minimiser_runs(found: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     seeds = mixed(seeds)
     choices = np.lib.stride_tricks.sliding_window_view(seeds, window - seed + 1)
     places = choices.argmin(axis=1) + np.arange(len(choices))
-    starts = np.flatnonzero(np.diff(places, prepend=-1))
-    return starts, np.diff(starts, append=len(places)), seeds[places[starts]].view(np.int64)
+    chosen = seeds[places].view(np.int64)
+    changes = np.diff(chosen, prepend=~chosen[:1]) != 0
+    starts = np.flatnonzero(changes | (np.arange(len(chosen)) % STRING_WINDOWS == 0))
+    return starts, np.diff(starts, append=len(chosen)), chosen[starts]
+
+
+def minimiser_windows(found: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct minimisers of a text, and how many windows have each."""
+    _, counts, minimisers = minimiser_runs(found, window)
+    distinct, places = np.unique(minimisers, return_inverse=True)
+    return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64)
 
 
 def with_removals(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,35 +68,42 @@ def with_removals(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", tex
         {
             "_text": F.coalesce(F.col(text), F.lit("")),
             "_order": F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)),
-            "n_words": word_count(text),
         }
     )
     own = own.withColumn("_key", F.xxhash64("_text"))
 
-    # Which minimisers occur in several different texts?
+    # Which minimisers occur in several different texts, and how many windows have them?
     def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 500):
-            found = [np.unique(minimiser_runs(words(t), window)[2]) for t in batch["_text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["_key"], pa.array(found, pa.list_(pa.int64()))], names=["key", "found"])
-
-    long_texts = own.where(F.col("n_words") >= window)
-    seeds = staged(long_texts.select("_key", "_text").mapInArrow(minimisers, "key long, found array<long>"), "minimisers")
-    seeds = seeds.select("key", F.explode("found").alias("minimiser"))
-    shared = seeds.groupBy("minimiser").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-    shared = shared.where("low < high").select("minimiser", F.ceil(F.col("n") / BUCKET_STRINGS).alias("splits"))
+            texts = [words(t) for t in batch["_text"].to_pylist()]
+            found = [minimiser_windows(t, window) for t in texts]
+            minimiser, windows = (pa.array([f[i] for f in found], pa.list_(pa.int64())) for i in (0, 1))
+            n_words = pa.array([len(t) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["_key"], batch["_order"], n_words, minimiser, windows],
+                names=["key", "order", "n_words", "minimiser", "windows"],
+            )
+
+    measured = own.select("_key", "_order", "_text").mapInArrow(
+        minimisers, "key long, order long, n_words long, minimiser array<long>, windows array<long>"
+    )
+    measured = staged(measured, "minimisers")
+    seeds = measured.select("key", F.inline(F.arrays_zip("minimiser", "windows")))
+    shared = seeds.groupBy("minimiser").agg(F.sum("windows").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    shared = shared.where("low < high").select("minimiser", F.ceil(F.col("n") / BUCKET_WINDOWS).alias("splits"))
     asked = seeds.join(shared, "minimiser").groupBy("key").agg(F.collect_set(F.struct("minimiser", "splits")).alias("_asked"))
-    firsts = long_texts.groupBy(F.col("_key").alias("key")).agg(F.min("_order").alias("_first"))
+    firsts = measured.groupBy("key").agg(F.min("order").alias("_first"), F.max("n_words").alias("n_words"))
     plan = firsts.join(asked, "key", "left").withColumnRenamed("key", "_key")
 
     # A copy of an earlier document loses everything; its text is no longer needed.
-    copy = F.coalesce(F.col("_order") > F.col("_first"), F.lit(False))
-    placed = own.join(plan, "_key", "left").withColumn("_copy", copy)
+    copy = (F.col("_order") > F.col("_first")) & (F.col("n_words") >= window)
+    placed = own.join(plan, "_key").withColumn("_copy", copy)
     placed = placed.withColumn("_asked", F.when(~copy, F.col("_asked")))
     placed = staged(placed.withColumn("_text", F.when(~copy, F.col("_text"))).drop(text), "placed")
 
     pending = placed.where("_asked is not null")
     removed = staged(_repeated(pending.dropDuplicates(["_key"]), window), "repeated")
-    spans = removed.groupBy("_key").agg(F.collect_list(F.struct("start", "count")).alias("_spans"))
+    spans = removed.groupBy("_key").agg(F.collect_list(F.struct("starts", "count")).alias("_spans"))
     kept = pending.join(spans, "_key", "left").unionByName(placed.where("_asked is null").withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
 
     @F.arrow_udf("struct<kept: string, n: long>")
@@ -106,12 +124,13 @@ def _without(found: list[bytes], spans: list[dict] | None, window: int) -> list[
         return found
     covered = np.zeros(len(found), bool)
     for span in spans:
-        covered[span["start"] : span["start"] + span["count"] + window - 1] = True
+        for start in span["starts"]:
+            covered[start : start + span["count"] + window - 1] = True
     return [found[i] for i in np.flatnonzero(~covered)]
 
 
 def _repeated(texts: DataFrame, window: int) -> DataFrame:
-    """Runs of windows (``_key``, ``start``, ``count``) that start in an earlier document too."""
+    """Windows that start in an earlier document too: runs of ``count`` windows from each of ``starts`` in text ``_key``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
@@ -122,7 +141,8 @@ def _repeated(texts: DataFrame, window: int) -> DataFrame:
                 for start, count, minimiser in zip(*(c.tolist() for c in minimiser_runs(found, window)), strict=True):
                     if minimiser in splits:
                         packed = b" ".join(found[start : start + count + window - 1])
-                        out.append((minimiser, key % splits[minimiser], splits[minimiser], key, order, start, packed))
+                        split = hash((key, start)) % splits[minimiser]
+                        out.append((minimiser, split, splits[minimiser], key, order, start, packed))
             columns = zip(*out, strict=True) if out else [[]] * 7
             arrays = [pa.array(c, pa.int64() if i < 6 else pa.binary()) for i, c in enumerate(columns)]
             yield pa.RecordBatch.from_arrays(arrays, names=["minimiser", "split", "splits", "_key", "_order", "start", "packed"])
@@ -134,7 +154,7 @@ def _repeated(texts: DataFrame, window: int) -> DataFrame:
     counted = staged(
         packed.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(
             lambda batches: _count_windows(batches, bucket, window),
-            "_key long, start long, count long, _order long, digest binary",
+            "_key long, starts array<long>, count long, _order long, digest binary",
         ),
         "windows",
     )
@@ -142,7 +162,7 @@ def _repeated(texts: DataFrame, window: int) -> DataFrame:
     open_windows = counted.where("digest is not null")
     earliest = open_windows.groupBy("digest").agg(F.min("_order").alias("earliest"))
     later = open_windows.join(earliest, "digest").where("_order > earliest")
-    return counted.where("digest is null").select("_key", "start", "count").unionByName(later.select("_key", "start", "count"))
+    return counted.where("digest is null").select("_key", "starts", "count").unionByName(later.select("_key", "starts", "count"))
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch], bucket: list[str], window: int) -> Iterator[pa.RecordBatch]:
@@ -158,28 +178,36 @@ def _count_windows(batches: Iterator[pa.RecordBatch], bucket: list[str], window:
                 (packed[begins[i] : ends[i + window - 1] - 1], order, key, start + i) for i in range(len(ends) - window + 1)
             ]
         windows.sort()
-        content, first = None, 0
+        later, firsts = [], []
+        content, first, owner = None, 0, 0
         for text, order, key, start in windows:
-            if text != content:
-                content, first = text, order
-            if order > first:
-                out.append((key, start, 1, order, None))
+            if order > first and text == content:
+                later.append((key, start))
+            elif text != content or key != owner:
+                content, first, owner = text, order, key
+                if split:
+                    firsts.append((key, [start], 1, order, xxhash.xxh3_128_digest(text)))
             elif split:
-                out.append((key, start, 1, order, xxhash.xxh3_128_digest(text)))
+                firsts[-1][1].append(start)
+        out += _runs(later) + firsts
         if len(out) > 10_000:
             yield _window_rows(out)
             out = []
     yield _window_rows(out)
 
 
-def _window_rows(rows: list[tuple]) -> pa.RecordBatch:
-    """Rows for Spark, with runs of consecutive windows joined."""
-    joined: list[list] = []
-    for key, start, count, order, digest in sorted(rows, key=lambda r: (r[4] is not None, r[0], r[1])):
-        if joined and digest is None and joined[-1][0] == key and joined[-1][1] + joined[-1][2] == start:
-            joined[-1][2] += count
+def _runs(found: list[tuple[int, int]]) -> list[tuple]:
+    """Consecutive windows of one text as one row."""
+    runs: list[tuple] = []
+    for key, start in sorted(found):
+        if runs and runs[-1][0] == key and runs[-1][1][0] + runs[-1][2] == start:
+            runs[-1] = (key, runs[-1][1], runs[-1][2] + 1, None, None)
         else:
-            joined.append([key, start, count, order, digest])
-    columns = zip(*joined, strict=True) if joined else [[]] * 5
-    arrays = [pa.array(c, pa.int64() if i < 4 else pa.binary()) for i, c in enumerate(columns)]
-    return pa.RecordBatch.from_arrays(arrays, names=["_key", "start", "count", "_order", "digest"])
+            runs.append((key, [start], 1, None, None))
+    return runs
+
+
+def _window_rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"_key": pa.int64(), "starts": pa.list_(pa.int64()), "count": pa.int64(), "_order": pa.int64(), "digest": pa.binary()}
+    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))

@@ -37,7 +37,7 @@ def made_up_texts() -> list[str | None]:
     passage, base = " ".join(rng.choice(vocabulary, 55)), texts[7].split(" ")
     texts += [texts[6], texts[6], " ".join([*base[:200], "new", *base[201:]]), " ".join([*base[:90], "odd", *base[91:]])]
     texts += [f"{texts[8]} {passage} {texts[4]}", f"{texts[3]}\n{passage}\n\nend", f"{passage}\t {texts[9]}"]
-    texts += [None, "", " \n\t ", "a\0b  c\x1f d", "one two\none two\n# | & one two\none two", "again and " * 40, "x" * 3000]
+    texts += [None, "", " \n\t ", "a\0b  c\x1f d", "one two\none two\n# | & one two\none two", "again and " * 40, "so again and " + "again and " * 60, "x" * 3000]
     return texts
 
 
@@ -149,9 +149,9 @@ def test_rules_and_hosts(spark, docs, empty):
     assert kept == {("bad", True): False, ("bad", False): False, ("good", False): True, ("small", True): False, ("small", False): True}
 
 
-@pytest.mark.parametrize("bucket_strings", [2000, 1])
-def test_repeated_passages(docs, empty, monkeypatch, bucket_strings):
-    monkeypatch.setattr(repeated_passages, "BUCKET_STRINGS", bucket_strings)
+@pytest.mark.parametrize("bucket_windows", [40_000, 1])
+def test_repeated_passages(docs, empty, monkeypatch, bucket_windows):
+    monkeypatch.setattr(repeated_passages, "BUCKET_WINDOWS", bucket_windows)
     first: dict = {}
     found = [(r[0] if r[0] is not None else 1 << 62, WORD.findall(r[1] or "")) for r in made_up_rows()]
     for order, w in found:
