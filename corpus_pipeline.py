@@ -25,10 +25,12 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def unique(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates.
 
+    Two documents link when they share 80% of their five-word shingles, so that
+    a few changed words or an added paragraph don't hide a copy.
     Rows that repeat a document go too; documents without an id can't be
     matched to their group and stay.
     """
-    groups = shingle_join.linked_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
+    groups = shingle_join.linked_documents(docs, shingle=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
