@@ -50,10 +50,12 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in training order."""
+    """Token ids of every document, in training order, with its ``position``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    keep = ("doc_id", "lang", "source")
-    return sentencepiece_codec.encode_decode(docs, model, keep=keep).select(*keep, "ids", "n_tokens")
+    keep = ("doc_id", "lang", "source", "position")
+    # Files are read again by size, not in the order they were written in.
+    ordered = docs.repartitionByRange("position").sortWithinPartitions("position", "doc_id")
+    return sentencepiece_codec.encode_decode(ordered, model, keep=keep).select(*keep, "ids", "n_tokens")
 
 
 STAGES = [
@@ -66,8 +68,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
+    """Apply all stages to the documents in ``folder``; the result is in training order."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    return docs.orderBy("position", "doc_id")

@@ -109,9 +109,10 @@ def mix(docs: DataFrame, weights: list[float], slopes: list[float], share: float
 def in_training_order(docs: DataFrame, weights: list[float], slopes: list[float], **settings: float) -> DataFrame:
     """The mixed corpus itself: documents repeated as planned and sorted by training position.
 
-    Returns the columns of ``docs``. Texts count by words; documents that the
-    mix leaves out are gone.
+    Returns the columns of ``docs`` and ``position`` (0 to 1), which restores the
+    order wherever rows lose it, such as in files read again. Texts count by
+    words; documents that the mix leaves out are gone.
     """
     planned = mix(docs.withColumn("size", word_count("text")), weights, slopes, **settings)
-    copies = planned.withColumn("_position", F.explode("positions"))
-    return copies.repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").select(docs.columns)
+    copies = planned.select(*docs.columns, F.explode("positions").alias("position"))
+    return copies.repartitionByRange("position").sortWithinPartitions("position", "doc_id")

@@ -1,7 +1,12 @@
 """The stages of the corpus pipeline on made-up documents."""
 
+import os
+
+import pytest
+
 import corpus_pipeline
 from eventide.llm import shingle_join
+from eventide.llm.common import staged
 
 
 def test_edited_copies_are_near_duplicates(spark):
@@ -12,3 +17,15 @@ def test_edited_copies_are_near_duplicates(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert shingle_join.linked_documents(docs).where("doc_id = component_id").count() == 4
     assert sorted(r.doc_id for r in corpus_pipeline.unique(spark, docs, "").collect()) == [0, 3]
+
+
+def test_encoded_documents_are_in_training_order(spark):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [(i, "word " * (i % 50 + 1), "aa", f"s{i % 3}") for i in range(300)]
+    mixed = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    order = [(r.position, r.doc_id) for r in mixed.collect()]
+    # Files read again come in another order.
+    reread = staged(mixed.repartition(5), "mixed")
+    found = [(r.position, r.doc_id) for r in corpus_pipeline.encoded(spark, reread, "").collect()]
+    assert found == order == sorted(order)
