@@ -102,6 +102,7 @@ class ByteLevelEncoder:
 
     Pre-tokens never cross a cut of :func:`segments`, so the library encodes
     each distinct segment, and each distinct pre-token in it, once per worker.
+    Texts that contain one of the tokenizer's added tokens go to it whole.
     """
 
     def __init__(self, model: bytes):
@@ -110,6 +111,7 @@ class ByteLevelEncoder:
         if type(byte_level).__name__ != "ByteLevel" or self.tokenizer.normalizer is not None:
             raise ValueError("only byte-level tokenizers without a normalizer are supported")
         self.split = byte_level.pre_tokenize_str
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.code = "I" if self.tokenizer.get_vocab_size() > 1 << 16 else "H"
         self.segments = SegmentCache(self._segment)
         self.tokens = SegmentCache(self._token, 100_000)
@@ -125,6 +127,8 @@ class ByteLevelEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian integers of 2 bytes, or 4 for a vocabulary beyond 65,536."""
+        if any(token in text for token in self.added):
+            return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.segments.__getitem__, segments(text)))
 
 
