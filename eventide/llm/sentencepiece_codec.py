@@ -28,7 +28,8 @@ from eventide.llm.common import SegmentCache, segments, slices
 BLANK = "▁"
 #: A ligature, double blanks, a full-width letter and a line break: what normalizers change.
 PROBE = "ﬁ  Ａ\n"
-
+#: A literal BLANK forms pieces with the blank after it.
+_APART = re.compile(f"(?<=[^\\s{BLANK}])(?=[ \\n])")
 
 #: Segments up to this length have their agenda scanned, longer ones keep it in a heap.
 SHORT = 48
@@ -36,6 +37,11 @@ SHORT = 48
 NONE = 1 << 30
 
 
+def uncrossed(text: str) -> list[str]:
+    """Cut a text where no piece continues across the cut."""
+    return _APART.split(text) if BLANK in text else segments(text)
+
+
 def pack(ids: list[int]) -> bytes:
     """Little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -126,7 +132,7 @@ class PieceMerger:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, with begin and end ids."""
         begin, end = pack([self.library.bos_id()]), pack([self.library.eos_id()])
-        ids = [begin + b"".join(map(self.cache.__getitem__, segments(" " + t if t else ""))) + end for t in texts]
+        ids = [begin + b"".join(map(self.cache.__getitem__, uncrossed(" " + t if t else ""))) + end for t in texts]
         self.check()
         return ids
 
