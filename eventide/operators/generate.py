@@ -39,27 +39,30 @@ def inject_late_batches(
 
 def generate_events(
     spark: SparkSession,
-    ticks: int,
+    ticks: int | None,
     start: str,
     event_type: str,
     rows_per_tick: int = 200,
     n_ids: int = 100,
     tick: str = "5 seconds",
     seed: int = 42,
+    feed: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """A whole feed in one job: ``(batch_no, id, event_time, event_type)``.
 
     Row ``n`` belongs to tick ``n div rows_per_tick``, gets the tick's time
-    ``start + tick * batch_no`` and an id ``md5(seed:event_type:n) % n_ids``.
-    ``spark.range`` splits the rows across tasks, so the size is unbounded by
-    any single task.
+    ``start + tick * batch_no`` and an id ``md5(seed:feed:n) % n_ids``; the
+    feed is named after its event type by default. ``n_rows`` gives the size
+    instead of ``ticks``; the last tick may then be short. ``spark.range``
+    splits the rows across tasks, so the size is unbounded by any single task.
     """
     n = F.col("id")
     batch = F.floor(n / F.lit(rows_per_tick)).cast("bigint")
     start_us = F.unix_micros(F.lit(start).cast("timestamp"))
-    return spark.range(ticks * rows_per_tick).select(
+    return spark.range(ticks * rows_per_tick if n_rows is None else n_rows).select(
         batch.alias("batch_no"),
-        md5_bucket(seed, event_type, n, n_ids).cast("bigint").alias("id"),
+        md5_bucket(seed, feed or event_type, n, n_ids).cast("bigint").alias("id"),
         F.timestamp_micros(start_us + batch * F.lit(duration_us(tick))).alias("event_time"),
         F.lit(event_type).alias("event_type"),
     )

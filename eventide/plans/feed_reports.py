@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import feeds as ops
+from eventide.operators.sessions import sessions
 from eventide.sources import files
 from eventide.sources.tables import DEMO_TABLES, EVENT_FEEDS, INPUT_TABLE, read_feeds, read_table
 
@@ -106,6 +107,22 @@ def producer_tick_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ops.tick_gaps(read_feeds(spark, folder).select("table_name", "batch_no"))
 
 
+#: Trigger intervals to compare, in seconds.
+TRIGGER_INTERVALS = [1, 5, 10, 30, 60, 300]
+
+
+def trigger_interval_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trigger interval: empty triggers and waiting time that the arrivals of ``input_table`` would cause."""
+    return ops.trigger_costs(read_table(spark, folder, INPUT_TABLE), TRIGGER_INTERVALS)
+
+
+def login_error_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each id's logins and errors, from all four feeds, in sessions that end after ten quiet minutes."""
+    usable = ops.validated(read_feeds(spark, folder)).where("outcome = 'clean'")
+    kinds = {"n_logins": F.col("event_type") == "login", "n_errors": F.col("event_type") == "error"}
+    return sessions(usable, kinds)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _ALL_TABLES_SQL = """
@@ -187,3 +204,18 @@ def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     watermark delay.
     """
     return ops.arrival_lag(read_feeds(spark, folder).select("table_name", "batch_no", "event_time"))
+
+
+#: Reference SQL: triggers of every interval over the arrivals of ``input_table``, empty ones included.
+TRIGGER_COSTS_SQL = """
+WITH a AS (SELECT epoch_us(event_time) AS us FROM input_table WHERE event_time IS NOT NULL),
+t AS (SELECT i AS d, us, CAST(floor(us / (i * 1000000.0)) AS BIGINT) + 1 AS k
+      FROM a, (VALUES (1), (5), (10), (30), (60), (300)) v(i)),
+r AS (SELECT d, k, count(*) AS n FROM t GROUP BY ALL),
+s AS (SELECT d, max(k) - min(k) + 1 AS n_triggers, max(k) - min(k) + 1 - count(*) AS n_empty, max(n) AS max_rows
+      FROM r GROUP BY d),
+w AS (SELECT d, avg((k * d * 1000000 - us) / 1e6) AS wait FROM t GROUP BY d)
+SELECT d AS interval_seconds, n_triggers, n_empty, n_empty / n_triggers AS empty_share, max_rows,
+       wait AS avg_wait_seconds
+FROM s JOIN w USING (d)
+"""

@@ -131,6 +131,33 @@ def state_leak_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def growing_resources_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every figure a query reports, its mean over early and late batches, and the growth between them.
+
+    Batches up to the middle of a query's batch ids are early. Means ignore
+    batches without the figure; growth is null where there is nothing to compare.
+    """
+    classified = P.classify_lines(read_table(spark, folder, PROGRESS_LOG))
+    lines = P.dedupe_batches(classified, ("query_id", "batch_id", "line_id", "line"))
+    lines = files.written(lines, "kept_lines")
+    middle = lines.groupBy(F.col("query_id").alias("_query")).agg(
+        ((F.min("batch_id") + F.max("batch_id")) / 2).alias("middle")
+    )
+    per_line = P.resource_figures(lines).groupBy("query_id", "batch_id", "line_id", "metric").agg(F.sum("value").alias("value"))
+    early = F.col("batch_id") <= F.col("middle")
+    means = (
+        per_line.join(middle, F.col("query_id") == F.col("_query"))
+        .groupBy("query_id", "metric")
+        .agg(
+            F.count(F.lit(1)).alias("n_batches"),
+            F.avg(F.when(early, F.col("value"))).alias("early_mean"),
+            F.avg(F.when(~early, F.col("value"))).alias("late_mean"),
+        )
+    )
+    growth = F.when(F.col("early_mean") != 0, F.col("late_mean") / F.col("early_mean"))
+    return means.withColumn("growth", growth)
+
+
 def watermark_timeline(spark: SparkSession, folder: str, span: str = "1 hour") -> DataFrame:
     """Watermark per query batch, flagging any step backwards.
 

@@ -114,8 +114,8 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_batches(classified: DataFrame) -> DataFrame:
-    """One typed row per (run, batch) among usable lines, from the earliest line_id.
+def dedupe_batches(classified: DataFrame, columns: tuple[str, ...] = PARSED_COLUMNS) -> DataFrame:
+    """One row of ``columns`` per (run, batch) among usable lines, from the earliest line_id.
 
     ``min_by`` is an ordinary aggregate, so repeats are combined map-side
     before the shuffle on ``(run_id, batch_id)``. Unusable lines take part
@@ -124,14 +124,56 @@ def dedupe_batches(classified: DataFrame) -> DataFrame:
     spread of the parsing work.
     """
     usable = F.col("reason").isNull()
-    payload = F.struct(*[F.col(c) for c in PARSED_COLUMNS])
+    payload = F.struct(*[F.col(c) for c in columns])
     first = classified.groupBy("run_id", "batch_id").agg(
         F.min_by(payload, F.when(usable, F.col("line_id"))).alias("_p"),
         F.max(usable.cast("int")).alias("_usable"),
     )
-    return first.where(F.col("_usable") == 1).select(*[F.col(f"_p.{c}").alias(c) for c in PARSED_COLUMNS])
+    return first.where(F.col("_usable") == 1).select(*[F.col(f"_p.{c}").alias(c) for c in columns])
 
 
 def parse_progress(lines: DataFrame) -> DataFrame:
     """Typed, deduplicated progress rows (without writing anything)."""
     return dedupe_batches(classify_lines(lines))
+
+
+def _is_number(v: Column) -> Column:
+    return F.schema_of_variant(v).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+
+
+def _figures(members: Column, prefix: str) -> Column:
+    """The numbers among the members of a JSON object, as ``(metric, value)`` named after them."""
+    numbers = F.filter(F.map_entries(members), lambda m: F.coalesce(_is_number(m["value"]), F.lit(False)))
+    named = F.transform(
+        numbers,
+        lambda m: F.struct(
+            F.concat(F.lit(prefix), m["key"]).alias("metric"), F.try_variant_get(m["value"], "$", "double").alias("value")
+        ),
+    )
+    return F.coalesce(named, F.array().cast("array<struct<metric:string,value:double>>"))
+
+
+def resource_figures(lines: DataFrame) -> DataFrame:
+    """Every resource figure in logged progress: ``(..., metric, value)`` for each row of ``lines``.
+
+    Figures are the batch duration, the members of ``durationMs``, and those of
+    the state operators and of their custom metrics, whatever their names; one
+    operator after the other, so a metric can occur more than once per line.
+    """
+    members = "map<string,variant>"
+    v = F.col("_v")
+    duration = F.create_map(F.lit("batchDuration"), _get(v, "$.batchDuration", "variant"))
+    phases = _get(v, "$.durationMs", members)
+    operators = F.coalesce(_get(v, "$.stateOperators", "array<variant>"), F.array().cast("array<variant>"))
+    per_operator = F.flatten(
+        F.transform(
+            operators,
+            lambda o: F.concat(
+                _figures(_get(o, "$", members), "stateOperators."),
+                _figures(_get(o, "$.customMetrics", members), "stateOperators.customMetrics."),
+            ),
+        )
+    )
+    figures = F.concat(_figures(duration, ""), _figures(phases, "durationMs."), per_operator)
+    others = [c for c in lines.columns if c != "line"]
+    return lines.withColumn("_v", F.try_parse_json("line")).select(*others, F.inline(figures))

@@ -50,9 +50,20 @@ def state_partitions(bytes_held: float) -> int:
     return max(1, math.ceil(bytes_held / BYTES_PER_STATE_PARTITION))
 
 
+#: Cheaper checkpoints on local disks, where Spark's default starts processes for every file it writes. Hadoop's
+#: local file system keeps checksums of its own.
+LOCAL_CHECKPOINTS = {
+    "spark__sql__streaming__checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark__sql__streaming__checkpoint__fileChecksum__enabled": "false",
+}
+
+
 def start_with_partitions(writer: DataStreamWriter, spark: SparkSession, n_partitions: int, path: str | None = None) -> StreamingQuery:
     """Start ``writer`` with ``n_partitions`` shuffle/state partitions."""
-    with session_conf(spark, spark__sql__shuffle__partitions=str(n_partitions)):
+    checkpoints = LOCAL_CHECKPOINTS if spark.sparkContext.master.startswith("local") else {}
+    with session_conf(spark, spark__sql__shuffle__partitions=str(n_partitions), **checkpoints):
         return writer.start(path) if path else writer.start()
 
 

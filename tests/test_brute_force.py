@@ -1,14 +1,17 @@
 """Queries without reference SQL, checked against brute-force Python over the same rows."""
 
+import json
 import math
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.range_counts import trailing_counts
+from eventide.operators.sessions import sessions
 from eventide.plans import feed_reports as FR
 from eventide.plans import progress_reports as PR
 from eventide.sources import files
@@ -212,3 +215,71 @@ def test_upsert_stream_over_several_micro_batches(spark):
                 want[(t.replace(second=0, tzinfo=None), id_)] += 1
     got = {(r.window_start.replace(tzinfo=None), r.id): r.n_events for r in read_results(spark, f"{base}/results").collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_sessions_of_every_id(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    times = defaultdict(list)
+    for name, r in _feed_rows(folder):
+        if _expected_reason(name, r) is None:
+            times[r["id"]].append((r["event_time"], _norm(r["event_type"])))
+    want = []
+    for id_, found in times.items():
+        runs = []
+        for t, kind in sorted(found):
+            if not runs or t - runs[-1][-1][0] >= timedelta(minutes=10):
+                runs.append([])
+            runs[-1].append((t, kind))
+        for run in runs:
+            kinds = Counter(kind for _, kind in run)
+            want.append((id_, run[0][0].timestamp(), run[-1][0].timestamp(), kinds["login"], kinds["error"]))
+    got = [
+        (r.id, r.session_start.timestamp(), r.session_end.timestamp(), r.n_logins, r.n_errors)
+        for r in FR.login_error_sessions(spark, folder).collect()
+    ]
+    assert sorted(got) == sorted(want)
+
+
+def test_session_ends_after_exactly_ten_quiet_minutes(spark):
+    rows = [(1, ts(f"2026-03-02 {t}")) for t in ("08:09:59", "08:10:00", "08:19:59.999999", "08:29:59.999999", "08:30:00")]
+    rows += [(None, ts("2026-03-02 08:00:00")), (2, None)]
+    got = sessions(spark.createDataFrame(rows, "id bigint, event_time timestamp"), {"n": F.lit(True)}).collect()
+    assert Counter((r.id, r.n) for r in got) == {(1, 3): 1, (1, 2): 1, (None, 1): 1}
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_growth_of_every_reported_figure(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    kept = {(r.run_id, r.batch_id): r.line_id for r in PR.ingest_progress_log(spark, folder).collect()}
+    lines = {r["line_id"]: r["line"] for r in pq.read_table(f"{folder}/progress_log.parquet").to_pylist()}
+    batches, figures = defaultdict(list), defaultdict(list)
+
+    def numbers(members, prefix):
+        for name, value in members.items() if isinstance(members, dict) else ():
+            if isinstance(value, (int, float)) and not isinstance(value, bool):
+                yield prefix + name, value
+
+    for (_, batch), line_id in kept.items():
+        event = json.loads(lines[line_id])
+        total = Counter()
+        for name, value in [*numbers({"batchDuration": event.get("batchDuration")}, ""), *numbers(event.get("durationMs"), "durationMs.")]:
+            total[name] += value
+        for operator in event.get("stateOperators") or []:
+            for name, value in numbers(operator, "stateOperators."):
+                total[name] += value
+            for name, value in numbers(operator.get("customMetrics"), "stateOperators.customMetrics."):
+                total[name] += value
+        batches[event["id"]].append(batch)
+        for name, value in total.items():
+            figures[event["id"], name].append((batch, value))
+    want = {}
+    for (query, name), found in figures.items():
+        middle = (min(batches[query]) + max(batches[query])) / 2
+        halves = [[v for b, v in found if (b <= middle) == early] for early in (True, False)]
+        early, late = (sum(h) / len(h) if h else None for h in halves)
+        want[query, name] = (len(found), early, late, late / early if early and late is not None else None)
+    got = {(r.query_id, r.metric): tuple(r)[2:] for r in PR.growing_resources_report(spark, folder).collect()}
+    assert got.keys() == want.keys() and len(got) > 20
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values), key

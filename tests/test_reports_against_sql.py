@@ -8,6 +8,7 @@ import pytest
 
 from eventide.plans import feed_reports as FR
 from eventide.plans import lateness_reports as LR
+from eventide.plans import live_jobs as LJ
 from eventide.plans import progress_reports as PR
 from eventide.plans import replay as RP
 from eventide.plans import stream_jobs as SJ
@@ -66,6 +67,10 @@ CASES = [
     (TJ.insert_by_position, TJ.INSERTED_LOGINS_SQL),
     (TJ.verify_event_tables, TJ.VERIFIED_TABLES_SQL),
     (TJ.compact_event_files, TJ.COMPACTED_ERRORS_SQL),
+    (TJ.generated_feed_profile, TJ.GENERATED_PROFILE_SQL),
+    (FR.trigger_interval_tradeoff, FR.TRIGGER_COSTS_SQL),
+    (LJ.append_counts_live_tables, LJ.LIVE_COUNTS_SQL),
+    (LJ.stream_state_per_window, LJ.STATE_HISTORY_SQL),
 ]
 
 
@@ -81,3 +86,11 @@ def test_short_spans_give_the_same_reports(spark, request, scale):
     folder = request.getfixturevalue(scale)
     assert_same(PR.state_report_per_batch(spark, folder, span=3), folder, PR.STATE_REPORT_SQL)
     assert_same(PR.watermark_timeline(spark, folder, span="1 minute"), folder, PR.WATERMARK_TIMELINE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_recorded_progress_adds_up(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    recorded = LJ.record_stream_progress(spark, folder)
+    assert all(r.n_batches > 0 for r in recorded.collect())
+    assert_same(recorded.drop("n_batches"), folder, LJ.STREAM_TOTALS_SQL)
