@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from eventide.llm import (
     curriculum,
     host_rules,
+    line_dedup,
     partial_matching,
     repeated_passages,
     sentencepiece_codec,
     shingle_join,
     token_records,
+    vector_codes,
     warc_archive,
     winnowing,
 )
@@ -103,3 +105,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
     return partial_matching.text_scores(docs.withColumn("held_out", fold == 2))
+
+
+def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the lines that at least three documents share."""
+    kept = line_dedup.without_common_lines(_read(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every embedding, its error, and the error of all embeddings with its label."""
+    coded, codebooks = vector_codes.vector_codes(_read(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    per_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks and codebooks.digest()).cast("string").alias("codebooks_sha256"),
+    )
