@@ -128,7 +128,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
     lost = found.where("high is null").select("doc", "version", "position").unionByName(
         at_edges.select("doc", "version", "position")
     )
-    per_document = lost.groupBy("doc", "version").agg(F.collect_list("position").alias("lost"))
+    per_document = lost.groupBy("doc", "version").agg(F.collect_set("position").alias("lost"))
     return per_document.select("doc", "version", F.size("lost").cast("long").alias("n_dropped"), _bitmap("lost").alias("keep"))
 
 

@@ -135,7 +135,7 @@ def _packed(rows: np.ndarray, kind: str) -> pa.Array:
     return pa.array([row.tobytes() for row in np.ascontiguousarray(rows.astype(kind))], pa.binary())
 
 
-def _round(books: Codebooks, moved: np.ndarray | None, b: int, others: list[str], last: bool):
+def _round(books: Codebooks, moved: np.ndarray | None, b: int, last: bool):
     """A pass over all vectors; unless it is the ``last``, every task ends with the sums of each entry's parts."""
     n_parts, n_entries, width = books.entries.shape
 
@@ -146,10 +146,10 @@ def _round(books: Codebooks, moved: np.ndarray | None, b: int, others: list[str]
                 continue
             parts, known = _unpacked(batch, n_parts)
             found = assign_fully(books, parts, b) if known is None else assign_again(books, moved, parts, known, b)
-            kept = [batch[name] for name in others]
+            kept = batch["row"]
             code = _packed(found.code, "u1")
             if last:
-                yield pa.RecordBatch.from_arrays([*kept, code, pa.array(found.distance.sum(1))], [*others, "code", "error"])
+                yield pa.RecordBatch.from_arrays([kept, code, pa.array(found.distance.sum(1))], ["row", "code", "error"])
                 continue
             needed = max(needed, found.needed)
             for part in range(n_parts):
@@ -159,11 +159,11 @@ def _round(books: Codebooks, moved: np.ndarray | None, b: int, others: list[str]
             whole = pa.array([bytes([size]) + row.tobytes() for row in parts.astype(f"<i{size}")], pa.binary())
             state = [whole, code, _packed(found.near, "u1"), _packed(np.floor(found.bounds), "<u2")]
             nothing = [pa.nulls(batch.num_rows, pa.list_(pa.int64())), pa.nulls(batch.num_rows, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*kept, *state, *nothing], [*others, *_STATE])
+            yield pa.RecordBatch.from_arrays([kept, *state, *nothing], ["row", *_STATE])
         if kept is not None and not last:
-            empty = [*(pa.nulls(1, column.type) for column in kept), *[pa.nulls(1, pa.binary())] * 4]
+            empty = [pa.nulls(1, kept.type), *[pa.nulls(1, pa.binary())] * 4]
             total = [pa.array([sums.ravel().tolist()], pa.list_(pa.int64())), pa.array([needed], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*empty, *total], [*others, *_STATE])
+            yield pa.RecordBatch.from_arrays([*empty, *total], ["row", *_STATE])
 
     return assign
 
@@ -206,21 +206,25 @@ def vector_codes(
     unusable = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = rows.where(F.col(vector).isNotNull() & ~unusable)
     first = [r[0] for r in usable.orderBy(F.col(key).asc_nulls_last(), vector).select(vector).limit(n_entries).collect()]
-    types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others)
-    result = f"{types}, code binary, error long"
+    # The other columns travel as one, so that their names can't clash.
+    row = F.struct(*others)
+    row_type = "row " + usable.select(row.alias("row")).schema["row"].dataType.simpleString()
+    result = f"{row_type}, code binary, error long"
     if not first:
-        return rows.sparkSession.createDataFrame([], result), None
+        return rows.sparkSession.createDataFrame([], result).select("row.*", "code", "error"), None
     length = len(first[0])
     if length % n_parts:
         raise ValueError(f"vectors of {length} components can't be cut into {n_parts} equal parts")
     start = np.floor(np.array([v for v in first if len(v) == length]) * 256).astype(np.int64)
     books = Codebooks(start.reshape(len(start), n_parts, -1).transpose(1, 0, 2))
 
-    state = usable.where(F.size(vector) == length).select(*others, F.col(vector).cast("array<double>").alias("vector"))
+    state = usable.where(F.size(vector) == length).select(row.alias("row"), F.col(vector).cast("array<double>").alias("vector"))
     went, b = None, near
     for number in range(rounds):
-        state = staged(state.mapInArrow(_round(books, went, b, others, last=False), f"{types}, {_STATE_TYPES}"), "vector-codes")
+        assigned = state.mapInArrow(_round(books, went, b, last=False), f"{row_type}, {_STATE_TYPES}")
+        state = staged(assigned, "vector-codes")
         books, went, needed = _moved(books, state)
         b = max(1, min(b, needed)) if number else b
         state = state.where("parts is not null").drop("sums", "needed")
-    return staged(state.mapInArrow(_round(books, went, b, others, last=True), result), "vector-codes"), books
+    coded = staged(state.mapInArrow(_round(books, went, b, last=True), result), "vector-codes")
+    return coded.select("row.*", "code", "error"), books
