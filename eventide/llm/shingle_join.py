@@ -1,12 +1,13 @@
 """Similarity join of documents on their word shingles.
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a
-limit. Sets of similar size (a band) are cut into as many parts as they may
-differ in elements, plus one, so linked sets agree in at least one whole part:
-only sets that share a part are compared. Within a part, sets are first
-linked to one leader; those that end in different components meet in tiles,
-where bit counts of hashed signatures bound the overlap from above before
-sorted arrays are intersected exactly.
+limit. Sets of similar size (a band) are cut into more parts than they may
+differ in elements, so linked sets agree in at least one whole part: only sets
+that share a part are compared. Within a part, sets are first linked to one
+leader; those that end in different components meet in tiles, where bit counts
+of hashed signatures bound the overlap from above before sorted arrays are
+intersected exactly. A tile joins components as it finds links and returns only
+those that joined two: fewer than it has sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from eventide.llm.common import mixed, slices, sorted_groups, staged, word_hashes, words
 from eventide.llm.components import components
 
-SIGNATURE_WORDS = 16
 _ODD = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F]
 
 
@@ -51,25 +51,35 @@ def band_limits(percent: int, largest: int) -> list[int]:
 
 
 def part_keys(elements: np.ndarray, percent: int, limits: list[int]) -> np.ndarray:
-    """One key per part, for the set's own band and the next one."""
+    """Keys of a set's parts, for its own band and the next one.
+
+    Empty parts would join sets that have nothing in common. They are needed
+    only by a set with no more filled parts than linked sets may differ in:
+    any other has a filled part that it shares with every set it links to.
+    """
     keys = []
     own = int(np.searchsorted(limits, len(elements)))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(elements * np.uint64(_ODD[1])))))
     for band in (own, own + 1):
-        # Two linked sets of at most this size differ in fewer elements than there are parts.
-        parts = 2 * limits[band] * (100 - percent) // (100 + percent) + 1
+        # Two linked sets of at most this size differ in no more elements than that.
+        differ = 2 * limits[band] * (100 - percent) // (100 + percent)
+        parts = differ + 1 + (differ + 4) // 5 if differ else 1
         edges = np.searchsorted(elements, (np.arange(parts, dtype=object) * (1 << 64) // parts).astype(np.uint64))
         ends = np.append(edges[1:], len(elements))
         salt = np.arange(parts, dtype=np.uint64) * np.uint64(_ODD[2]) + np.uint64(band * _ODD[3] % (1 << 64))
-        keys.append(mixed((sums[ends] - sums[edges]) ^ salt))
+        found = mixed((sums[ends] - sums[edges]) ^ salt)
+        filled = ends > edges
+        keys.append(found[filled] if np.count_nonzero(filled) > differ else found)
     return np.concatenate(keys)
 
 
-def signature(elements: np.ndarray) -> np.ndarray:
-    """Bitmap with the bit of every element's hash set."""
-    bits = np.zeros(64 * SIGNATURE_WORDS, np.uint8)
-    bits[elements % np.uint64(len(bits))] = 1
-    return np.packbits(bits).view(np.uint64)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A bitmap per set with the bit of every element's hash; about four bits per element of the largest."""
+    n_bits = 1 << max(6, (4 * max(map(len, sets))).bit_length())
+    bits = np.zeros((len(sets), n_bits), np.uint8)
+    for row, elements in zip(bits, sets, strict=True):
+        row[elements % np.uint64(n_bits)] = 1
+    return np.packbits(bits, axis=1).view(np.uint64)
 
 
 def overlap_bound(size_a, size_b, sig_a: np.ndarray, sig_b: np.ndarray) -> np.ndarray:
@@ -98,7 +108,7 @@ def linked_documents(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limits = band_limits(percent, 1 << 20)
+        limits, seen = band_limits(percent, 1 << 20), set()
         for batch in slices(batches, 500):
             sizes, nodes, keys = [], [], []
             for value in batch.column("text").to_pylist():
@@ -107,25 +117,27 @@ def linked_documents(
                     limits = band_limits(percent, 4 * len(elements))
                 sizes.append(len(elements))
                 nodes.append(node_of(elements))
-                keys.append(part_keys(elements, percent, limits).view(np.int64) if len(elements) else None)
+                # Of equal sets in a task one gives its keys.
+                new = len(elements) and nodes[-1] not in seen
+                keys.append(part_keys(elements, percent, limits).view(np.int64) if new else None)
+                seen.add(nodes[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "node", "keys"],
             )
 
     found = staged(rows.mapInArrow(sets, "doc_id long, n_shingles long, node long, keys array<long>"), "shingles")
-    # Equal sets are one node; its keys are those of any of its documents.
-    parts = found.where("node is not null").select("node", F.explode("keys").alias("key"))
-    shared = parts.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    shared = staged(parts.join(shared, "key").select("key", "node", "leader").distinct(), "shared-parts")
+    parts = found.where("keys is not null").select(F.explode("keys").alias("key"), "node")
+    ordered = parts.repartition("key").sortWithinPartitions("key", "node")
+    shared = staged(ordered.mapInArrow(_shared_parts, "key long, node long, leader long"), "shared-parts")
 
     # Link every set to the leader it shares most parts with.
     votes = shared.where("node != leader").groupBy("node", "leader").count()
     pairs = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("other"))
     ids = found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = shared.select("node").distinct().join(ids, "node").select(F.col("doc_id").alias("_id")).distinct()
-    texts = staged(_texts(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text"), shingle), "texts")
-    edges = staged(_verified(pairs, texts, shingle, percent), "verified")
+    sets_of = staged(_sets(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text"), shingle), "sets")
+    edges = staged(_verified(pairs, sets_of, percent), "verified")
     label = components(edges)
 
     # Sets that share a part but lie in different components still have to be compared.
@@ -137,20 +149,19 @@ def linked_documents(
     blocks = F.ceil(F.col("members") / tile).cast("int")
     block = F.pmod(F.xxhash64("node"), blocks).cast("int")
     tiles = (
-        open_parts.join(texts.select("node", "size", "signature"), "node")
+        open_parts.join(sets_of, "node")
         .withColumns({"blocks": blocks, "block": block})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "key", F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"),
-            "block", "node", "component", "size", "signature",
+            "block", "node", "component", "elements",
         )
     )
     tile_key = ["key", "first", "second"]
-    candidates = (
-        tiles.repartition(*tile_key).sortWithinPartitions(*tile_key)
-        .mapInArrow(lambda batches: _tile_pairs(batches, tile_key, percent), "node long, other long").distinct()
+    found_links = tiles.repartition(*tile_key).sortWithinPartitions(*tile_key).mapInArrow(
+        lambda batches: _tile_links(batches, tile_key, percent), "a long, b long"
     )
-    more = staged(_verified(staged(candidates, "candidates"), texts, shingle, percent), "verified")
+    more = staged(found_links.distinct(), "more-links")
     if not more.isEmpty():
         label = components(edges.unionByName(more))
 
@@ -167,60 +178,101 @@ def node_of(elements: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(elements.tobytes()) - (1 << 63) if len(elements) else None
 
 
-def _texts(rows: DataFrame, shingle: int) -> DataFrame:
-    """One text per set, with the set's identity, size and signature."""
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From keys and nodes in order: the keys that several nodes have, each with its nodes and the first of them.
+
+    A key's first node is passed on once a second one shows up.
+    """
+    last_key = last_node = leader = waits = None
+    for batch in batches:
+        keys, nodes = batch["key"].to_numpy(), batch["node"].to_numpy()
+        if last_key is not None:
+            keys, nodes = np.append(last_key, keys), np.append(last_node, nodes)
+        new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))[: len(keys)]
+        keys, nodes = keys[new], nodes[new]
+        if len(keys) <= (last_key is not None):
+            continue
+        first = np.append(last_key is None or waits, keys[1:] != keys[:-1])
+        place = np.maximum.accumulate(np.where(first, np.arange(len(keys)), -1))
+        leaders = np.where(place < 0, 0 if leader is None else leader, nodes[place])
+        keep = ~first | np.append(~first[1:], False)
+        if last_key is not None and not waits:
+            keep[0] = False
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (keys, nodes, leaders)], names=["key", "node", "leader"])
+        last_key, last_node, leader, waits = keys[-1], nodes[-1], leaders[-1], bool(first[-1])
+
+
+def _sets(rows: DataFrame, shingle: int) -> DataFrame:
+    """One row per set: its identity and its sorted elements."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in slices(batches, 500):
-            found = [shingle_set(t, shingle) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([node_of(e) for e in found], pa.int64()),
-                    batch.column("text"),
-                    pa.array([len(e) for e in found], pa.int64()),
-                    pa.array([signature(e).tobytes() for e in found], pa.binary()),
-                ],
-                names=["node", "text", "size", "signature"],
-            )
+            found = {node_of(e): e for e in (shingle_set(t, shingle) for t in batch.column("text").to_pylist()) if len(e)}
+            found = {node: elements.tobytes() for node, elements in found.items() if node not in seen}
+            seen.update(found)
+            columns = [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "elements"])
 
-    described = rows.mapInArrow(describe, "node long, text string, size long, signature binary")
-    return described.where("node is not null").dropDuplicates(["node"])
+    return rows.mapInArrow(describe, "node long, elements binary").dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets_of: DataFrame, percent: int) -> DataFrame:
     """The pairs (node, other) that link, as edges (a, b), by exact intersection."""
-    one = texts.select("node", F.col("text").alias("text_a"))
-    two = texts.select(F.col("node").alias("other"), F.col("text").alias("text_b"))
+    one = sets_of.select("node", F.col("elements").alias("one"))
+    two = sets_of.select(F.col("node").alias("other"), F.col("elements").alias("two"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: tuple[str | None, np.ndarray] = (None, np.empty(0, np.uint64))
         for batch in slices(batches, 500):
-            keep = []
-            for text_a, text_b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), strict=True):
-                if text_b != known[0]:
-                    known = (text_b, shingle_set(text_b, shingle))
-                keep.append(links(shingle_set(text_a, shingle), known[1], percent))
+            pairs = zip(batch["one"].to_pylist(), batch["two"].to_pylist(), strict=True)
+            keep = [links(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in pairs]
             ends = pa.RecordBatch.from_arrays([batch["node"], batch["other"]], names=["a", "b"])
             yield ends.filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(one, "node").join(two, "other").select("node", "other", "text_a", "text_b")
+    joined = pairs.join(one, "node").join(two, "other").select("node", "other", "one", "two")
     return joined.mapInArrow(check, "a long, b long")
 
 
-def _tile_pairs(batches: Iterator[pa.RecordBatch], tile_key: list[str], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of a tile in different components whose signatures allow a link."""
+def _tile_links(batches: Iterator[pa.RecordBatch], tile_key: list[str], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links of a tile that join two components, each found by exact intersection."""
     for group in sorted_groups(batches, tile_key):
         first, second = group["first"][0].as_py(), group["second"][0].as_py()
-        block, node, component, size = (group[c].to_numpy() for c in ("block", "node", "component", "size"))
-        bits = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint64).reshape(len(group), -1)
+        block, node, component = (group[c].to_numpy().copy() for c in ("block", "node", "component"))
+        sets = [np.frombuffer(e, np.uint64) for e in group["elements"].to_pylist()]
         rows = np.flatnonzero(block == first)
-        columns = np.flatnonzero(block == second)
-        pairs = []
-        for i in rows:
-            others = columns[(component[columns] != component[i]) & ((first != second) | (node[columns] > node[i]))]
-            bound = overlap_bound(size[i], size[others], bits[i], bits[others])
-            others = others[(100 + percent) * bound >= percent * (size[i] + size[others])]
-            pairs.append(np.stack((np.full(len(others), node[i]), node[others])))
-        if pairs:
-            low, high = np.sort(np.concatenate(pairs, axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["node", "other"])
+        columns = rows if first == second else np.flatnonzero(block == second)
+        found = tile_links(sets, component, rows, columns, percent)
+        if found:
+            low, high = np.sort(node[np.array(found).T], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+
+
+def tile_links(
+    sets: list[np.ndarray], component: np.ndarray, rows: np.ndarray, columns: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Pairs of a row's and a column's set that link and were not connected; ``component`` is updated."""
+    if (component == component[0]).all():
+        return []
+    found, size = [], np.array([len(s) for s in sets])
+    bits = signatures(sets)
+    # Elements are numbered, so that a set can be marked in an array and looked up for many others at once.
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    ends = np.cumsum(size)
+    marks = np.zeros(len(ids), np.int64)
+    for i in rows:
+        others = columns[component[columns] != component[i]]
+        if rows is columns:
+            others = others[others > i]
+        bound = overlap_bound(size[i], size[others], bits[i], bits[others])
+        others = others[(100 + percent) * bound >= percent * (size[i] + size[others])]
+        if not len(others):
+            continue
+        marks[ids[ends[i] - size[i] : ends[i]]] = 1
+        for j in others:
+            if component[j] != component[i]:
+                shared = marks[ids[ends[j] - size[j] : ends[j]]].sum()
+                if (100 + percent) * shared >= percent * (size[i] + size[j]):
+                    found.append((i, j))
+                    component[component == component[j]] = component[i]
+        marks[ids[ends[i] - size[i] : ends[i]]] = 0
+    return found

@@ -243,10 +243,42 @@ def test_parts_and_bitmaps_never_lose_a_link():
         b = np.unique(np.concatenate((a[change:], rng.integers(0, 1 << 63, change, np.uint64))))
         assert shingle_join.links(a, b, 90)
         assert set(shingle_join.part_keys(a, 90, limits)) & set(shingle_join.part_keys(b, 90, limits))
-        bound = shingle_join.overlap_bound(len(a), len(b), shingle_join.signature(a), shingle_join.signature(b))
+        bits = shingle_join.signatures([a, b])
+        bound = shingle_join.overlap_bound(len(a), len(b), bits[0], bits[1])
         assert bound >= len(np.intersect1d(a, b))
 
 
+def test_near_duplicates_meet_in_many_tiles(spark):
+    rng = np.random.default_rng(8)
+    texts = []
+    for size in (4, 30, 90, 200):
+        base = [f"w{i}" for i in rng.integers(0, 400, size)]
+        for _ in range(15):
+            places = set(rng.integers(0, size, rng.integers(0, 5)).tolist())
+            texts.append(" ".join(f"x{rng.integers(9)}" if i in places else w for i, w in enumerate(base)))
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    for tile in (3, 1000):
+        found = shingle_join.linked_documents(rows, shingle=5, percent=80, tile=tile).collect()
+        assert {r.doc_id: r.component_id for r in found} == dict(enumerate(label))
+
+
+def test_a_tile_returns_fewer_links_than_it_has_sets():
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 1 << 63, 300, np.uint64)
+    for copies in (50, 100, 200):
+        sets = [np.unique(np.append(base[rng.permutation(300)[:290]], rng.integers(0, 1 << 63, 5, np.uint64))) for _ in range(copies)]
+        rows = np.arange(copies)
+        found = shingle_join.tile_links(sets, rows.copy(), rows, rows, 90)
+        assert len(found) == copies - 1
+        assert all(shingle_join.links(sets[i], sets[j], 90) for i, j in found)
+
+
 def test_licenses_inherit_from_the_nearest_folder(spark):
     mit, apache = licenses.TEMPLATES["MIT"], licenses.TEMPLATES["Apache-2.0"]
     rows = [("p/LICENSE", f"intro\n{mit}."), ("p/q/COPYING", apache), ("p/a.txt", "plain words"), ("p/q/r/b.txt", None)]
