@@ -17,7 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import mixed, slices, sorted_groups, staged, word_hashes, words
@@ -106,63 +107,28 @@ def linked_documents(
     repeated rows link with each other. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    found = staged(rows.mapInArrow(_described(shingle), _DESCRIBED), "shingles")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limits, seen = band_limits(percent, 1 << 20), set()
-        for batch in slices(batches, 500):
-            sizes, nodes, keys = [], [], []
-            for value in batch.column("text").to_pylist():
-                elements = shingle_set(value, shingle)
-                while len(elements) >= limits[-2]:
-                    limits = band_limits(percent, 4 * len(elements))
-                sizes.append(len(elements))
-                nodes.append(node_of(elements))
-                # Of equal sets in a task one gives its keys.
-                new = len(elements) and nodes[-1] not in seen
-                keys.append(part_keys(elements, percent, limits).view(np.int64) if new else None)
-                seen.add(nodes[-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "keys"],
-            )
-
-    found = staged(rows.mapInArrow(sets, "doc_id long, n_shingles long, node long, keys array<long>"), "shingles")
-    parts = found.where("keys is not null").select(F.explode("keys").alias("key"), "node")
+    parts = found.where("elements is not null").select("node", "elements").mapInArrow(_keys(percent), "key long, node long")
     ordered = parts.repartition("key").sortWithinPartitions("key", "node")
     shared = staged(ordered.mapInArrow(_shared_parts, "key long, node long, leader long"), "shared-parts")
+    # Equal sets are one node; one of its tasks holds its elements.
+    holders = shared.select("node").distinct().join(found.where("elements is not null").select("node", "holder"), "node")
+    holders = staged(holders.groupBy("node").agg(F.min("holder").alias("holder")), "holders")
+    sets = found.where("elements is not null").select("node", "holder", "elements").join(holders, ["node", "holder"]).drop("holder")
 
     # Link every set to the leader it shares most parts with.
     votes = shared.where("node != leader").groupBy("node", "leader").count()
-    pairs = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("other"))
-    ids = found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = shared.select("node").distinct().join(ids, "node").select(F.col("doc_id").alias("_id")).distinct()
-    sets_of = staged(_sets(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text"), shingle), "sets")
-    edges = staged(_verified(pairs, sets_of, percent), "verified")
+    pairs = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    edges = staged(_linked_to_leaders(staged(pairs, "leaders"), sets, tile, percent), "verified")
     label = components(edges)
 
     # Sets that share a part but lie in different components still have to be compared.
     labelled = shared.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_parts = labelled.groupBy("key").agg(
-        F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    open_parts = labelled.join(mixed_parts.where("low < high"), "key").select("key", "node", "component", "members")
-    blocks = F.ceil(F.col("members") / tile).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    tiles = (
-        open_parts.join(sets_of, "node")
-        .withColumns({"blocks": blocks, "block": block})
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "key", F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"),
-            "block", "node", "component", "elements",
-        )
-    )
-    tile_key = ["key", "first", "second"]
-    found_links = tiles.repartition(*tile_key).sortWithinPartitions(*tile_key).mapInArrow(
-        lambda batches: _tile_links(batches, tile_key, percent), "a long, b long"
-    )
-    more = staged(found_links.distinct(), "more-links")
-    if not more.isEmpty():
+    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = staged(labelled.join(split.select("key"), "key").select("node", "leader", "component").distinct(), "unsettled")
+    if not unsettled.isEmpty():
+        more = staged(_linked_in_tiles(unsettled, sets, tile, percent), "more-links")
         label = components(edges.unionByName(more))
 
     members = found.select("doc_id", "n_shingles", "node").join(label, "node", "left")
@@ -202,49 +168,124 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         last_key, last_node, leader, waits = keys[-1], nodes[-1], leaders[-1], bool(first[-1])
 
 
-def _sets(rows: DataFrame, shingle: int) -> DataFrame:
-    """One row per set: its identity and its sorted elements."""
+_DESCRIBED = "doc_id long, n_shingles long, node long, holder int, elements binary"
+
+
+def packed(elements: np.ndarray) -> bytes:
+    """The upper five bytes of each element, enough to compare two sets."""
+    return elements.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    elements = np.zeros((len(data) // 5, 8), np.uint8)
+    elements[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return elements.view(">u8").ravel().astype(np.uint64)
+
+
+def _described(shingle: int):
+    """Per document its set's size and identity; of equal sets in a task, the first has the elements."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        task, seen = TaskContext.get().partitionId(), set()
+        for batch in slices(batches, 500):
+            sizes, nodes, elements = [], [], []
+            for value in batch["text"].to_pylist():
+                found = shingle_set(value, shingle)
+                node = node_of(found)
+                sizes.append(len(found))
+                nodes.append(node)
+                elements.append(None if node is None or node in seen else packed(found))
+                seen.add(node)
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+            columns += [pa.array([task] * len(sizes), pa.int32()), pa.array(elements, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "holder", "elements"])
+
+    return describe
+
+
+def _keys(percent: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limits = band_limits(percent, 1 << 20)
         for batch in slices(batches, 500):
-            found = {node_of(e): e for e in (shingle_set(t, shingle) for t in batch.column("text").to_pylist()) if len(e)}
-            found = {node: elements.tobytes() for node, elements in found.items() if node not in seen}
-            seen.update(found)
-            columns = [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "elements"])
+            found = []
+            for data in batch["elements"].to_pylist():
+                elements = unpacked(data)
+                while len(elements) >= limits[-2]:
+                    limits = band_limits(percent, 4 * len(elements))
+                found.append(part_keys(elements, percent, limits).view(np.int64))
+            nodes = np.repeat(batch["node"].to_numpy(), [len(k) for k in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], names=["key", "node"])
 
-    return rows.mapInArrow(describe, "node long, elements binary").dropDuplicates(["node"])
+    return keys
 
 
-def _verified(pairs: DataFrame, sets_of: DataFrame, percent: int) -> DataFrame:
-    """The pairs (node, other) that link, as edges (a, b), by exact intersection."""
-    one = sets_of.select("node", F.col("elements").alias("one"))
-    two = sets_of.select(F.col("node").alias("other"), F.col("elements").alias("two"))
+def _linked_to_leaders(pairs: DataFrame, sets: DataFrame, tile: int, percent: int) -> DataFrame:
+    """The pairs (node, leader) that link, as edges (a, b), by exact intersection.
+
+    A leader's set travels to each piece of its followers, ahead of them.
+    """
+    pieces = pairs.groupBy("leader").agg(F.ceil(F.count("*") / (10 * tile)).cast("int").alias("pieces"))
+    followers = pairs.join(pieces, "leader").select("leader", F.pmod(F.xxhash64("node"), "pieces").cast("int").alias("piece"), "node")
+    leaders = pieces.select("leader", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.col("leader").alias("node"))
+    order = ["leader", "piece"]
+    together = followers.unionByName(leaders).join(sets, "node").repartition(*order)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, first = None, np.empty(0, np.uint64)
         for batch in slices(batches, 500):
-            pairs = zip(batch["one"].to_pylist(), batch["two"].to_pylist(), strict=True)
-            keep = [links(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in pairs]
-            ends = pa.RecordBatch.from_arrays([batch["node"], batch["other"]], names=["a", "b"])
-            yield ends.filter(pa.array(keep, pa.bool_()))
+            found = []
+            for node, of, data in zip(*(batch[c].to_pylist() for c in ("node", "leader", "elements")), strict=True):
+                if node == of:
+                    leader, first = node, unpacked(data)
+                elif of == leader and links(unpacked(data), first, percent):
+                    found.append((node, of))
+            a, b = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return together.sortWithinPartitions(*order, F.col("node") != F.col("leader")).mapInArrow(check, "a long, b long")
+
+
+def _linked_in_tiles(unsettled: DataFrame, sets: DataFrame, tile: int, percent: int) -> DataFrame:
+    """Links between components of sets that are connected by shared parts: ``unsettled`` (node, leader, component).
 
-    joined = pairs.join(one, "node").join(two, "other").select("node", "other", "one", "two")
-    return joined.mapInArrow(check, "a long, b long")
+    Sets connected by shared parts form a cluster. Two sets of its largest
+    component need no comparison, so only blocks of the others meet pieces of
+    the whole cluster.
+    """
+    cluster = components(unsettled.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    members = unsettled.select("node", "component").distinct().join(cluster.withColumnRenamed("component", "cluster"), "node")
+    sizes = members.groupBy("cluster", "component").count()
+    largest = sizes.groupBy("cluster").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil(F.sum("count") / tile).cast("int").alias("pieces"),
+        F.ceil((F.sum("count") - F.max("count")) / tile).cast("int").alias("blocks"),
+    )
+    members = members.join(largest.where("blocks > 0"), "cluster")
+
+    def all_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+    columns = members.select("cluster", all_of("blocks").alias("block"), one_of("pieces").alias("piece"), "node", "component", F.lit(False).alias("minor"))
+    minor = members.where("component != largest").select(
+        "cluster", one_of("blocks").alias("block"), all_of("pieces").alias("piece"), "node", "component", F.lit(True).alias("minor")
+    )
+    key = ["cluster", "block", "piece"]
+    tiles = columns.unionByName(minor).groupBy(*key, "node", "component").agg(F.max("minor").alias("minor"), F.min("minor").alias("only_minor"))
+    tiles = tiles.join(sets, "node").repartition(*key).sortWithinPartitions(*key)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, key):
+            node, component = (group[c].to_numpy().copy() for c in ("node", "component"))
+            rows, others = np.flatnonzero(group["minor"].to_numpy()), np.flatnonzero(~group["only_minor"].to_numpy())
+            found = tile_links([unpacked(e) for e in group["elements"].to_pylist()], component, rows, others, percent)
+            if found:
+                a, b = node[np.array(found).T]
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-def _tile_links(batches: Iterator[pa.RecordBatch], tile_key: list[str], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links of a tile that join two components, each found by exact intersection."""
-    for group in sorted_groups(batches, tile_key):
-        first, second = group["first"][0].as_py(), group["second"][0].as_py()
-        block, node, component = (group[c].to_numpy().copy() for c in ("block", "node", "component"))
-        sets = [np.frombuffer(e, np.uint64) for e in group["elements"].to_pylist()]
-        rows = np.flatnonzero(block == first)
-        columns = rows if first == second else np.flatnonzero(block == second)
-        found = tile_links(sets, component, rows, columns, percent)
-        if found:
-            low, high = np.sort(node[np.array(found).T], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+    return tiles.mapInArrow(compare, "a long, b long")
 
 
 def tile_links(
@@ -261,8 +302,6 @@ def tile_links(
     marks = np.zeros(len(ids), np.int64)
     for i in rows:
         others = columns[component[columns] != component[i]]
-        if rows is columns:
-            others = others[others > i]
         bound = overlap_bound(size[i], size[others], bits[i], bits[others])
         others = others[(100 + percent) * bound >= percent * (size[i] + size[others])]
         if not len(others):
