@@ -59,16 +59,20 @@ def segments(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
+#: Memory that a Python worker may spend on encoded segments, and what one takes on average.
+SEGMENT_CACHE_BYTES, SEGMENT_BYTES = 200_000_000, 220
+
+
 class SegmentCache(dict):
     """Encoded segments of a Python worker, filled by ``encode`` on first use.
 
-    Holds at most ``2 * limit`` entries: a full generation becomes the old one,
-    from which segments still in use are taken over.
+    Holds as many as fit into ``memory`` bytes, in two generations: a full one
+    becomes the old one, from which segments still in use are taken over.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 150_000):
+    def __init__(self, encode: Callable[[str], bytes], memory: int = SEGMENT_CACHE_BYTES):
         super().__init__({"": b""})
-        self.encode, self.limit, self.old = encode, limit, {}
+        self.encode, self.limit, self.old = encode, memory // SEGMENT_BYTES // 2, {}
 
     def __missing__(self, segment: str) -> bytes:
         if len(self) >= self.limit:
