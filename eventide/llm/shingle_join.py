@@ -12,7 +12,7 @@ those that joined two: fewer than it has sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +77,12 @@ def part_keys(elements: np.ndarray, percent: int, limits: list[int]) -> np.ndarr
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """A bitmap per set with the bit of every element's hash; about four bits per element of the largest."""
     n_bits = 1 << max(6, (4 * max(map(len, sets))).bit_length())
-    bits = np.zeros((len(sets), n_bits), np.uint8)
-    for row, elements in zip(bits, sets, strict=True):
-        row[elements % np.uint64(n_bits)] = 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+    packed_bits = np.empty((len(sets), n_bits // 64), np.uint64)
+    for row, elements in zip(packed_bits, sets, strict=True):
+        bits = np.zeros(n_bits, np.uint8)
+        bits[(elements >> np.uint64(24)) % np.uint64(n_bits)] = 1
+        row[:] = np.packbits(bits).view(np.uint64)
+    return packed_bits
 
 
 def overlap_bound(size_a, size_b, sig_a: np.ndarray, sig_b: np.ndarray) -> np.ndarray:
@@ -127,8 +129,14 @@ def linked_documents(
     labelled = shared.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = staged(labelled.join(split.select("key"), "key").select("node", "leader", "component").distinct(), "unsettled")
-    if not unsettled.isEmpty():
-        more = staged(_linked_in_tiles(unsettled, sets, tile, percent), "more-links")
+    # Bitmaps tell which of them may link; only what those connect is compared exactly.
+    members = unsettled.withColumnRenamed("leader", "cluster")
+    possible = staged(_in_tiles(members, sets.mapInArrow(_signed, "node long, content binary"), tile, _possible_links(percent)), "possible")
+    if not possible.isEmpty():
+        cluster = components(possible).withColumnRenamed("component", "cluster")
+        members = unsettled.select("node", "component").distinct().join(cluster, "node")
+        content = sets.withColumnRenamed("elements", "content")
+        more = staged(_in_tiles(members, content, tile, _exact_links(percent)), "more-links")
         label = components(edges.unionByName(more))
 
     members = found.select("doc_id", "n_shingles", "node").join(label, "node", "left")
@@ -245,15 +253,13 @@ def _linked_to_leaders(pairs: DataFrame, sets: DataFrame, tile: int, percent: in
     return together.sortWithinPartitions(*order, F.col("node") != F.col("leader")).mapInArrow(check, "a long, b long")
 
 
-def _linked_in_tiles(unsettled: DataFrame, sets: DataFrame, tile: int, percent: int) -> DataFrame:
-    """Links between components of sets that are connected by shared parts: ``unsettled`` (node, leader, component).
+def _in_tiles(members: DataFrame, content: DataFrame, tile: int, links_of: Callable) -> DataFrame:
+    """Links (a, b) that ``links_of`` finds between components in each cluster of ``members`` (cluster, node, component).
 
-    Sets connected by shared parts form a cluster. Two sets of its largest
+    ``content`` holds what it compares. Two sets of a cluster's largest
     component need no comparison, so only blocks of the others meet pieces of
     the whole cluster.
     """
-    cluster = components(unsettled.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    members = unsettled.select("node", "component").distinct().join(cluster.withColumnRenamed("component", "cluster"), "node")
     sizes = members.groupBy("cluster", "component").count()
     largest = sizes.groupBy("cluster").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"),
@@ -274,13 +280,13 @@ def _linked_in_tiles(unsettled: DataFrame, sets: DataFrame, tile: int, percent:
     )
     key = ["cluster", "block", "piece"]
     tiles = columns.unionByName(minor).groupBy(*key, "node", "component").agg(F.max("minor").alias("minor"), F.min("minor").alias("only_minor"))
-    tiles = tiles.join(sets, "node").repartition(*key).sortWithinPartitions(*key)
+    tiles = tiles.join(content, "node").repartition(*key).sortWithinPartitions(*key)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, key):
             node, component = (group[c].to_numpy().copy() for c in ("node", "component"))
             rows, others = np.flatnonzero(group["minor"].to_numpy()), np.flatnonzero(~group["only_minor"].to_numpy())
-            found = tile_links([unpacked(e) for e in group["elements"].to_pylist()], component, rows, others, percent)
+            found = links_of(group["content"].to_pylist(), component, rows, others)
             if found:
                 a, b = node[np.array(found).T]
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -288,6 +294,42 @@ def _linked_in_tiles(unsettled: DataFrame, sets: DataFrame, tile: int, percent:
     return tiles.mapInArrow(compare, "a long, b long")
 
 
+def _exact_links(percent: int) -> Callable:
+    return lambda content, component, rows, columns: tile_links([unpacked(e) for e in content], component, rows, columns, percent)
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's size and bitmap."""
+    for batch in slices(batches, 500):
+        found = []
+        for data in batch["elements"].to_pylist():
+            elements = unpacked(data)
+            found.append(np.append(np.uint64(len(elements)), signatures([elements])[0]).tobytes())
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], names=["node", "content"])
+
+
+def _possible_links(percent: int) -> Callable:
+    """As :func:`tile_links`, for pairs whose bitmaps allow a link, joined among themselves."""
+
+    def possible(content: list[bytes], component: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
+        signed = [np.frombuffer(c, np.uint64) for c in content]
+        size = np.array([s[0] for s in signed]).astype(np.int64)
+        # Halves of a longer bitmap are laid over each other until all are as short as the shortest.
+        width = min(map(len, signed)) - 1
+        bits = np.array([np.bitwise_or.reduce(s[1:].reshape(-1, width), axis=0) for s in signed])
+        found, joined = [], np.arange(len(size))
+        for i in rows:
+            others = columns[(component[columns] != component[i]) & (joined[columns] != joined[i])]
+            bound = overlap_bound(size[i], size[others], bits[i], bits[others])
+            for j in others[(100 + percent) * bound >= percent * (size[i] + size[others])]:
+                if joined[j] != joined[i]:
+                    found.append((i, j))
+                    joined[joined == joined[j]] = joined[i]
+        return found
+
+    return possible
+
+
 def tile_links(
     sets: list[np.ndarray], component: np.ndarray, rows: np.ndarray, columns: np.ndarray, percent: int
 ) -> list[tuple[int, int]]:
