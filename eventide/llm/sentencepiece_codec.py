@@ -36,6 +36,9 @@ SHORT = 48
 #: Rank of a pair that forms no piece.
 NONE = 1 << 30
 
+#: Memory for encoded segments in a worker; the vocabulary takes much of the rest.
+CACHE_BYTES = 80_000_000
+
 
 def uncrossed(text: str) -> list[str]:
     """Cut a text where no piece continues across the cut."""
@@ -65,7 +68,7 @@ class PieceMerger:
         self.rank = {p: order[lib.get_score(i)] for p, i in self.ids.items() if len(p) > 1}
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.has_bytes = lib.is_byte(self.byte_ids[0])
-        self.cache = SegmentCache(self._segment)
+        self.cache = SegmentCache(self._segment, CACHE_BYTES)
         self.new: list[str] = []
 
     def merge(self, segment: str) -> list[str]:

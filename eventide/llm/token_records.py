@@ -114,7 +114,7 @@ class ByteLevelEncoder:
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.code = "I" if self.tokenizer.get_vocab_size() > 1 << 16 else "H"
         self.segments = SegmentCache(self._segment)
-        self.tokens = SegmentCache(self._token, 100_000)
+        self.tokens = SegmentCache(self._token, 40_000_000)
 
     def _token(self, token: str) -> bytes:
         return array(self.code, [t.id for t in self.tokenizer.model.tokenize(token)]).tobytes()
