@@ -16,32 +16,49 @@ from eventide.llm.common import staged
 from eventide.llm.queries import SOURCE_SLOPES, SOURCE_WEIGHTS
 
 
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row_id``: the document's id or, for one without, a large number made from its text.
+
+    So documents without an id are told apart, and rank behind all others.
+    """
+    made = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    return docs.withColumn("_row_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that pass the quality rules and whose source does."""
-    measured = staged(host_rules.with_rules(docs), "measured")
-    return host_rules.judge(measured, "source").where("kept").select(docs.columns)
+    """Keep documents that pass the quality rules and whose source does; null and empty texts fail them."""
+    # The documents travel whole, so that their columns can't clash with the rules'.
+    apart = docs.select(F.struct("*").alias("document"), F.col("source").alias("host"), "text")
+    measured = staged(host_rules.with_rules(apart).drop("text"), "measured")
+    return host_rules.judge(measured, "host").where("kept").select("document.*")
 
 
 def unique(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates.
 
     Two documents link when they share 80% of their five-word shingles, so that
-    a few changed words or an added paragraph don't hide a copy.
-    Rows that repeat a document go too; documents without an id can't be
-    matched to their group and stay.
+    a few changed words or an added paragraph don't hide a copy. Rows that
+    repeat a document go too; null and empty texts link with nothing.
     """
-    groups = shingle_join.linked_documents(docs, shingle=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    named = with_row_id(docs)
+    groups = shingle_join.linked_documents(named, shingle=5, percent=80, doc_id="_row_id")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row_id")).distinct()
+    return named.join(first, "_row_id", "left_semi").dropDuplicates(["_row_id", "text"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove 50-word passages that earlier documents have; a document with nothing left goes."""
-    reduced = repeated_passages.with_removals(docs)
+    """Remove 50-word passages that earlier documents have; a document with nothing left goes.
+
+    Other texts stay as they are, null and empty ones included. A column
+    ``n_chars`` follows the new text.
+    """
+    reduced = repeated_passages.with_removals(with_row_id(docs), doc_id="_row_id")
     changed = F.col("n_removed") > 0
     text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
     left = reduced.where(~changed | (F.col("kept_text") != "")).withColumn("text", text)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
