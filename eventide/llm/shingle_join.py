@@ -117,7 +117,9 @@ def linked_documents(
     # Equal sets are one node; one of its tasks holds its elements.
     holders = shared.select("node").distinct().join(found.where("elements is not null").select("node", "holder"), "node")
     holders = staged(holders.groupBy("node").agg(F.min("holder").alias("holder")), "holders")
-    sets = found.where("elements is not null").select("node", "holder", "elements").join(holders, ["node", "holder"]).drop("holder")
+    # Nothing bounds the number of these nodes, so neither side is broadcast; later steps only move what is left here.
+    held = found.where("elements is not null").select("node", "holder", "elements")
+    sets = staged(held.join(holders.hint("merge"), ["node", "holder"]).drop("holder"), "sets")
 
     # Link every set to the leader it shares most parts with.
     votes = shared.where("node != leader").groupBy("node", "leader").count()
