@@ -5,13 +5,19 @@ share a minimiser (the smallest hash of a few words inside the window) travel
 together as one packed string to the bucket of that minimiser, so equal
 windows always meet; sorting a bucket's windows tells exactly which are
 repeated and in which document they come first. Only strings whose minimiser
-occurs in several different texts travel at all.
+occurs in several different texts travel at all, and of equal strings in one
+input partition only that of the earliest document.
+
+The bucket of a frequent minimiser is split by content: windows at about the
+same place around the minimiser are told apart by the words that they share,
+those of a very frequent one by all their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +31,19 @@ from eventide.llm.common import mixed, slices, sorted_groups, staged, word_hashe
 SEED = 8
 #: Windows that one bucket sorts; the buckets of more frequent minimisers are split.
 BUCKET_WINDOWS = 40_000
-#: Windows that travel as one string at most.
-STRING_WINDOWS = 1024
+#: Windows that travel as one string at most, and in a split bucket.
+STRING_WINDOWS, SPLIT_WINDOWS = 1024, 8
+#: From so many splits on, windows travel alone, as digests.
+SINGLE_SPLITS = 256
+#: Bytes of strings that a task holds to find equal ones.
+HELD_BYTES = 1 << 25
 LAST = (1 << 63) - 1
 
 
-def minimiser_runs(found: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of consecutive windows with one minimiser: first window, number of windows, minimiser."""
+def minimiser_runs(found: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of consecutive windows with one minimiser (first window, number of windows, minimiser), and its place in each window."""
     if len(found) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     hashes = word_hashes.of(found)
     seed = min(SEED, window)
     seeds = np.zeros(len(found) - seed + 1, np.uint64)
@@ -45,12 +55,12 @@ def minimiser_runs(found: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     chosen = seeds[places].view(np.int64)
     changes = np.diff(chosen, prepend=~chosen[:1]) != 0
     starts = np.flatnonzero(changes | (np.arange(len(chosen)) % STRING_WINDOWS == 0))
-    return starts, np.diff(starts, append=len(chosen)), chosen[starts]
+    return starts, np.diff(starts, append=len(chosen)), chosen[starts], places
 
 
 def minimiser_windows(found: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct minimisers of a text, and how many windows have each."""
-    _, counts, minimisers = minimiser_runs(found, window)
+    _, counts, minimisers, _ = minimiser_runs(found, window)
     distinct, places = np.unique(minimisers, return_inverse=True)
     return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64)
 
@@ -102,8 +112,8 @@ def with_removals(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", tex
     placed = staged(placed.withColumn("_text", F.when(~copy, F.col("_text"))).drop(text), "placed")
 
     pending = placed.where("_asked is not null")
-    removed = staged(_repeated(pending.dropDuplicates(["_key"]), window), "repeated")
-    spans = removed.groupBy("_key").agg(F.collect_list(F.struct("starts", "count")).alias("_spans"))
+    removed = _repeated(pending.dropDuplicates(["_key"]), window)
+    spans = removed.groupBy("_key").agg(F.collect_list(F.struct("start", "count")).alias("_spans"))
     kept = pending.join(spans, "_key", "left").unionByName(placed.where("_asked is null").withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
 
     @F.arrow_udf("struct<kept: string, n: long>")
@@ -124,90 +134,135 @@ def _without(found: list[bytes], spans: list[dict] | None, window: int) -> list[
         return found
     covered = np.zeros(len(found), bool)
     for span in spans:
-        for start in span["starts"]:
-            covered[start : start + span["count"] + window - 1] = True
+        covered[span["start"] : span["start"] + span["count"] + window - 1] = True
     return [found[i] for i in np.flatnonzero(~covered)]
 
 
+class _String(NamedTuple):
+    """Consecutive windows of one text on their way to a bucket; without ``packed``, windows known to be repeated."""
+
+    minimiser: int
+    split: int
+    alone: bool
+    key: int
+    order: int
+    start: int
+    count: int
+    packed: bytes | None
+
+
+_STRINGS = pa.schema(
+    [
+        ("minimiser", pa.int64()), ("split", pa.int64()), ("alone", pa.bool_()), ("_key", pa.int64()),
+        ("_order", pa.int64()), ("start", pa.int64()), ("count", pa.int64()), ("packed", pa.binary()),
+    ]
+)
+
+
+def _strings(found: list[bytes], key: int, order: int, splits: dict[int, int], window: int) -> Iterator[_String]:
+    """The strings of one text whose minimisers are in ``splits``, which tells into how many parts their buckets are split."""
+    *runs, places = minimiser_runs(found, window)
+    for start, count, minimiser in zip(*(c.tolist() for c in runs), strict=True):
+        parts = splits.get(minimiser, 0)
+        if parts == 1:
+            yield _String(minimiser, 0, False, key, order, start, count, b" ".join(found[start : start + count + window - 1]))
+        elif parts:
+            alone = parts >= SINGLE_SPLITS
+            width = 1 if alone else min(SPLIT_WINDOWS, window)
+            # Windows whose minimiser lies equally far from their start, give or take, have these words in common.
+            near = groupby(range(start, start + count), lambda s: (int(places[s]), (int(places[s]) - s) // width))
+            for (place, step), members in near:
+                first, *more = members
+                last = place - step * width
+                core = xxhash.xxh3_128_digest(b" ".join(found[last : last - width + 1 + window]))
+                packed = core if alone else b" ".join(found[first : first + len(more) + window])
+                split = int.from_bytes(core[:8], "little") % parts
+                yield _String(minimiser, split, alone, key, order, first, len(more) + 1, packed)
+
+
+def _without_copies(strings: Iterator[_String]) -> Iterator[_String]:
+    """Of equal strings only that of the earliest document; the others' windows are known to be repeated."""
+    held: dict[bytes, _String] = {}
+    size = 0
+    for string in strings:
+        other = held.get(string.packed)
+        if other is None:
+            held[string.packed] = string
+            size += len(string.packed) + 300
+        elif other.order == string.order:
+            yield string
+        else:
+            if string.order < other.order:
+                held[string.packed], string = string, other
+            yield string._replace(packed=None)
+        if size > HELD_BYTES:
+            yield from held.values()
+            held, size = {}, 0
+    yield from held.values()
+
+
 def _repeated(texts: DataFrame, window: int) -> DataFrame:
-    """Windows that start in an earlier document too: runs of ``count`` windows from each of ``starts`` in text ``_key``."""
+    """Windows that start in an earlier document too: ``count`` windows from ``start`` on in text ``_key``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 200):
-            out = []
-            for key, order, text, asked in zip(*batch.to_pydict().values(), strict=True):
-                found = words(text)
-                splits = {a["minimiser"]: a["splits"] for a in asked}
-                for start, count, minimiser in zip(*(c.tolist() for c in minimiser_runs(found, window)), strict=True):
-                    if minimiser in splits:
-                        packed = b" ".join(found[start : start + count + window - 1])
-                        split = hash((key, start)) % splits[minimiser]
-                        out.append((minimiser, split, splits[minimiser], key, order, start, packed))
-            columns = zip(*out, strict=True) if out else [[]] * 7
-            arrays = [pa.array(c, pa.int64() if i < 6 else pa.binary()) for i, c in enumerate(columns)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["minimiser", "split", "splits", "_key", "_order", "start", "packed"])
+        strings = (
+            string
+            for batch in slices(batches, 200)
+            for key, order, text, asked in zip(*batch.to_pydict().values(), strict=True)
+            for string in _strings(words(text), key, order, {a["minimiser"]: a["splits"] for a in asked}, window)
+        )
+        return _batches(_without_copies(strings), _STRINGS)
 
     packed = texts.select("_key", "_order", "_text", "_asked").mapInArrow(
-        pack, "minimiser long, split long, splits long, _key long, _order long, start long, packed binary"
+        pack, "minimiser long, split long, alone boolean, _key long, _order long, start long, count long, packed binary"
     )
+    packed = staged(packed, "strings")
     bucket = ["minimiser", "split"]
-    counted = staged(
-        packed.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(
-            lambda batches: _count_windows(batches, bucket, window),
-            "_key long, starts array<long>, count long, _order long, digest binary",
-        ),
-        "windows",
+    counted = packed.where("packed is not null").repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(
+        lambda batches: _batches(_later_windows(batches, bucket, window), _SPANS), "_key long, start long, count long"
     )
-    # Split buckets each have a first window of their own; the earliest of these stays.
-    open_windows = counted.where("digest is not null")
-    earliest = open_windows.groupBy("digest").agg(F.min("_order").alias("earliest"))
-    later = open_windows.join(earliest, "digest").where("_order > earliest")
-    return counted.where("digest is null").select("_key", "starts", "count").unionByName(later.select("_key", "starts", "count"))
+    return packed.where("packed is null").select("_key", "start", "count").unionByName(counted)
+
 
+_SPANS = pa.schema([("_key", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
 
-def _count_windows(batches: Iterator[pa.RecordBatch], bucket: list[str], window: int) -> Iterator[pa.RecordBatch]:
-    """Sort each bucket's windows; report those of later documents, and the first ones of a split bucket by digest."""
-    out: list[tuple] = []
+
+def _later_windows(batches: Iterator[pa.RecordBatch], bucket: list[str], window: int) -> Iterator[tuple[int, int, int]]:
+    """Sort each bucket's windows, and return those that an earlier document has too."""
     for group in sorted_groups(batches, bucket):
-        split = group["splits"][0].as_py() > 1
         windows = []
-        for key, order, start, packed in zip(*(group[c].to_pylist() for c in ("_key", "_order", "start", "packed")), strict=True):
+        columns = (group[c].to_pylist() for c in ("alone", "_key", "_order", "start", "packed"))
+        for alone, key, order, start, packed in zip(*columns, strict=True):
+            if alone:
+                windows.append((packed, order, key, start))
+                continue
             ends = list(accumulate(len(w) + 1 for w in packed.split(b" ")))
             begins = [0, *ends]
             windows += [
                 (packed[begins[i] : ends[i + window - 1] - 1], order, key, start + i) for i in range(len(ends) - window + 1)
             ]
         windows.sort()
-        later, firsts = [], []
-        content, first, owner = None, 0, 0
+        later, content, first = [], None, 0
         for text, order, key, start in windows:
-            if order > first and text == content:
+            if text != content:
+                content, first = text, order
+            elif order > first:
                 later.append((key, start))
-            elif text != content or key != owner:
-                content, first, owner = text, order, key
-                if split:
-                    firsts.append((key, [start], 1, order, xxhash.xxh3_128_digest(text)))
-            elif split:
-                firsts[-1][1].append(start)
-        out += _runs(later) + firsts
-        if len(out) > 10_000:
-            yield _window_rows(out)
-            out = []
-    yield _window_rows(out)
-
-
-def _runs(found: list[tuple[int, int]]) -> list[tuple]:
+        yield from _spans(later)
+
+
+def _spans(found: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Consecutive windows of one text as one row."""
-    runs: list[tuple] = []
+    spans: list[tuple[int, int, int]] = []
     for key, start in sorted(found):
-        if runs and runs[-1][0] == key and runs[-1][1][0] + runs[-1][2] == start:
-            runs[-1] = (key, runs[-1][1], runs[-1][2] + 1, None, None)
+        if spans and spans[-1][0] == key and spans[-1][1] + spans[-1][2] == start:
+            spans[-1] = (key, spans[-1][1], spans[-1][2] + 1)
         else:
-            runs.append((key, [start], 1, None, None))
-    return runs
+            spans.append((key, start, 1))
+    return spans
 
 
-def _window_rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"_key": pa.int64(), "starts": pa.list_(pa.int64()), "count": pa.int64(), "_order": pa.int64(), "digest": pa.binary()}
-    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of a few thousand rows each."""
+    while some := list(islice(rows, 5000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some, strict=True), schema, strict=True)], schema=schema)
