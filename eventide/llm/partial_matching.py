@@ -3,9 +3,10 @@
 A trie of byte contexts, up to ``ORDER`` bytes long, counts which byte follows
 each. A byte is predicted from the longest context that has seen it; each
 shorter context first pays the escape of the longer one, whose bytes are
-excluded from it. Contexts begin at the blank before a word, so a word has one
-code length wherever it stands, and a text's is the sum over its words and its
-end.
+excluded from it. Contexts run across blanks, so the first bytes of a word
+depend on the word before it. They are scored once for each distinct joint (the
+last bytes of a word and the first of the next), the later bytes once for each
+distinct word; a text's code length is the sum over its words, joints and end.
 
 One trie is trained per label (such as the language) of the training texts.
 A text's probability is the mean over the tries, each with equal weight, so
@@ -19,7 +20,9 @@ grows with the corpus is broadcast or held in one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,9 +33,11 @@ from pyspark.sql import functions as F
 
 from eventide.llm.common import slices, staged, words
 
-#: Longest context in bytes; with the byte that follows and a length byte it fits a 64-bit code.
-ORDER = 4
-#: Words whose byte runs are in memory at a time.
+#: Longest context in bytes, 5 at most: a joint then fits a 64-bit code.
+ORDER = 5
+#: First bytes of a word whose contexts reach into the word before.
+SIDE = ORDER - 1
+#: Words or joints whose byte runs are in memory at a time.
 PART = 50_000
 #: Taken off each byte's count in a context, to pay for the escape.
 DISCOUNT = 0.5
@@ -48,40 +53,85 @@ class _Numbers(dict):
         return number
 
 
-def byte_runs(vocabulary: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Codes of the byte runs that predict each word.
-
-    Returns the word number of every predicted byte, for each context length
-    the codes of context and byte (0 where the word has no such context), and
-    which positions count: a word predicts its bytes and the blank after it,
-    the end token only itself.
-    """
-    text = np.frombuffer(b" " + b" ".join(vocabulary) + b" ", np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) + 1
-    owner = np.repeat(np.arange(len(vocabulary)), lengths)
-    depth = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
-    code, codes = text[1:].copy(), []
+def _runs(text: np.ndarray, depth: np.ndarray) -> list[np.ndarray]:
+    """For each context length, codes of all bytes with that context; 0 where fewer than so many bytes precede (``depth``)."""
+    code, codes = text.astype(np.uint64), []
     for k in range(ORDER + 1):
         if k:
-            code[k - 1 :] |= text[: len(text) - k] << np.uint64(8 * k)
+            code[k:] |= text[:-k].astype(np.uint64) << np.uint64(8 * k)
         codes.append(np.where(depth >= k, code | np.uint64((k + 1) << 56), np.uint64(0)).astype(np.int64))
-    ends = np.fromiter((w == END for w in vocabulary), bool, len(vocabulary))
-    return owner, codes, ~(ends[owner] & (depth == 2))
+    return codes
+
+
+class Runs(NamedTuple):
+    """Byte runs of some words or joints."""
+
+    #: Number of the word or joint that each byte belongs to.
+    owner: np.ndarray
+    #: For each context length, the code of every byte with its context.
+    codes: list[np.ndarray]
+    #: Bytes that are predicted here.
+    counted: np.ndarray
+    #: These and the bytes before them, whose runs are their contexts.
+    needed: np.ndarray
+
+
+def word_runs(vocabulary: list[bytes]) -> Runs:
+    """Runs of the words' later bytes, and of the blank after each: their contexts lie inside the word."""
+    text = np.frombuffer(b" " + b" ".join(vocabulary) + b" ", np.uint8)
+    lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) + 1
+    owner = np.append(0, np.repeat(np.arange(len(vocabulary)), lengths))
+    depth = np.append(0, np.arange(1, len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
+    return Runs(owner, _runs(text, depth), depth > SIDE, depth >= SIDE)
+
+
+def sides(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``SIDE`` bytes of each word and its first, with the blank after a shorter one, as numbers."""
+    lasts = b"".join((b" " * SIDE + w)[-SIDE:].rjust(4, b"\0") for w in vocabulary)
+    firsts = b"".join((w if w == END else w + b" ")[:SIDE].ljust(4, b"\0") for w in vocabulary)
+    return np.frombuffer(lasts, ">u4").astype(np.uint64), np.frombuffer(firsts, ">u4").astype(np.uint64)
 
 
-def distinct_runs(vocabulary: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct byte runs of the words, and how often each occurs in ``counts`` (words x labels) copies."""
+def joints(tokens: np.ndarray, vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token meets the one before it: a number per token, and the distinct joints.
+
+    ``tokens`` are whole texts, each closed by its end, which also stands before the first word.
+    """
+    lasts, firsts = sides(vocabulary)
+    return pd.factorize(lasts[np.roll(tokens, 1)] << np.uint64(32) | firsts[tokens])
+
+
+def joint_runs(distinct: np.ndarray) -> Runs:
+    """Runs of the first bytes of a word, whose contexts reach across the blank into the word before."""
+    both = distinct.astype(">u8").view(np.uint8).reshape(-1, 8)
+    text = np.insert(both, 4, ord(" "), axis=1)
+    column = np.tile(np.arange(9), len(text))
+    closed = np.isin(both[:, 4:], (ord(" "), ord(END)))
+    counted = np.zeros(text.shape, bool)
+    counted[:, 5 : 5 + SIDE] = (np.cumsum(closed, axis=1) - closed == 0)[:, :SIDE]
+    counted = counted.ravel()
+    return Runs(np.repeat(np.arange(len(text)), 9), _runs(text.ravel(), column - (4 - SIDE)), counted, counted | (column == 4))
+
+
+def distinct_runs(parts: Iterator[tuple[Runs, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct byte runs, and how often each is predicted if its words or joints occur as often as given (items x labels)."""
     found, sums = [], []
-    for start in range(0, len(vocabulary), PART):
-        owner, codes, counted = byte_runs(vocabulary[start : start + PART])
-        for code in codes:
-            used = counted & (code != 0)
-            totals = _totals(code[used], counts[start + owner[used]])
+    for runs, counts in parts:
+        for code in runs.codes:
+            used = runs.needed & (code != 0)
+            totals = _totals(code[used], counts[runs.owner[used]] * runs.counted[used, None])
             found.append(totals[0])
             sums.append(totals[1])
     return _totals(np.concatenate(found), np.concatenate(sums))
 
 
+def in_parts(make: Callable[..., Runs], items: Sequence) -> Iterator[tuple[Runs, slice]]:
+    """Runs of ``PART`` words or joints at a time."""
+    for start in range(0, len(items), PART):
+        part = slice(start, start + PART)
+        yield make(items[part]), part
+
+
 def _totals(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes and the sums of their rows in ``counts``."""
     numbers, distinct = pd.factorize(codes)
@@ -105,15 +155,10 @@ def trie(runs: DataFrame) -> DataFrame:
         "shiftleft(shiftright(run, 56) - 1, 56) | shiftright(run & (shiftleft(1L, 56) - 1), 8) AS context",
         "shiftleft(shiftright(run, 56) - 1, 56)"
         " | (run & (shiftleft(1L, cast(8 * (shiftright(run, 56) - 1) AS int)) - 1)) AS suffix",
-        # The blank before a word begins the longest context there is.
-        "shiftright(run, 56) > 1 AND"
-        " (shiftright(run, cast(8 * (shiftright(run, 56) - 1) AS int)) & 255) = 32 AS from_blank",
     )
     # Update exclusion: a byte counts in a shorter context once per longer one that saw it.
     longer = nodes.groupBy("label", F.col("suffix").alias("run")).agg(F.count("*").alias("longer"))
-    nodes = nodes.join(longer, ["label", "run"], "left").withColumn(
-        "n", F.when(F.col("from_blank"), F.col("n")).otherwise(F.coalesce("longer", "n"))
-    )
+    nodes = nodes.join(longer, ["label", "run"], "left").withColumn("n", F.coalesce("longer", "n"))
     contexts = nodes.groupBy("label", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     seen = nodes.join(contexts, ["label", "context"]).withColumn("p", (F.col("n") - DISCOUNT) / F.col("total"))
     seen = staged(seen.withColumn("escape", DISCOUNT * F.col("kinds") / F.col("total")), "trie")
@@ -127,30 +172,32 @@ def trie(runs: DataFrame) -> DataFrame:
     return nodes.withColumn("log_back", F.col("log_back").cast("float"))
 
 
-def word_scores(vocabulary: list[bytes], nodes: pd.Index, log_p: np.ndarray, log_back: np.ndarray) -> np.ndarray:
-    """log10 probability of each word in each trie.
+def item_scores(
+    make: Callable[..., Runs], items: Sequence, nodes: pd.Index, log_p: np.ndarray, log_back: np.ndarray
+) -> np.ndarray:
+    """log10 probability that each trie gives to the predicted bytes of each word or joint.
 
-    ``nodes`` holds the runs the words touch; the matrices have a row per run,
-    then one for runs that no trie has, and a column per trie. NaN marks a run
-    that a trie lacks.
+    ``nodes`` holds the runs they touch; the matrices have a row per run, then
+    one for runs that no trie has, and a column per trie. NaN marks a run that
+    a trie lacks.
     """
-    owner, codes, counted = byte_runs(vocabulary)
-    starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    scores = np.zeros((len(vocabulary), log_p.shape[1]))
-    places = [np.where(code != 0, nodes.get_indexer(code), -1) for code in codes]
-    # The context of a byte is the run that ended one byte earlier; a word's first byte follows a blank.
-    contexts = [np.full(len(owner), nodes.get_indexer([0])[0])]
-    for k, place in enumerate(places[:-1]):
-        before = np.concatenate(([-1], place[:-1]))
-        before[starts] = nodes.get_indexer([1 << 56 | 0x20])[0] if k == 0 else -1
-        contexts.append(before)
-    for label in range(log_p.shape[1]):
-        back = np.nan_to_num(log_back[:, label])
-        score = np.full(len(owner), -np.log10(256))
-        for place, context in zip(places, contexts, strict=True):
-            known = log_p[place, label]
-            score = np.where(np.isnan(known), score + back[context], known)
-        scores[:, label] = np.bincount(owner[counted], score[counted], len(vocabulary))
+    scores = np.zeros((len(items), log_p.shape[1]))
+    for runs, part in in_parts(make, items):
+        own, places = np.flatnonzero(runs.counted), []
+        for code in runs.codes:
+            used = runs.needed & (code != 0)
+            place = np.full(len(code), -1)
+            place[used] = nodes.get_indexer(code[used])
+            places.append(place)
+        # The context of a byte is the run that ended one byte earlier.
+        contexts = [np.full(len(own), nodes.get_indexer([0])[0]), *(place[own - 1] for place in places[:-1])]
+        for label in range(log_p.shape[1]):
+            back = np.nan_to_num(log_back[:, label])
+            score = np.full(len(own), -np.log10(256))
+            for place, context in zip(places, contexts, strict=True):
+                known = log_p[place[own], label]
+                score = np.where(np.isnan(known), score + back[context], known)
+            scores[part, label] = np.bincount(runs.owner[own], score, len(items[part]))
     return scores
 
 
@@ -177,16 +224,20 @@ def _rows(**columns) -> pa.RecordBatch:
 def _chunk(chunk: int, vocabulary: list[bytes], docs: list[tuple]) -> Iterator[pa.RecordBatch]:
     """Rows of one chunk: its documents as word numbers, its words, and its byte runs (all, then counted per label)."""
     labels = sorted({label for _, _, held_out, label in docs if not held_out})
-    counts = np.zeros((len(vocabulary), len(labels)), np.int64)
-    for i, label in enumerate(labels):
-        own = [tokens for _, tokens, held_out, of in docs if not held_out and of == label]
-        counts[:, i] = np.bincount(np.concatenate(own), minlength=len(vocabulary))
+    tokens = np.concatenate([d[1] for d in docs])
+    numbers, distinct = joints(tokens, vocabulary)
+    label_of = np.repeat([-1 if d[2] else labels.index(d[3]) for d in docs], [len(d[1]) for d in docs])
+    counts, met = (np.zeros((len(items), max(1, len(labels))), np.int64) for items in (vocabulary, distinct))
+    for i in range(len(labels)):
+        counts[:, i] = np.bincount(tokens[label_of == i], minlength=len(vocabulary))
+        met[:, i] = np.bincount(numbers[label_of == i], minlength=len(distinct))
     same = [chunk] * len(docs)
     yield _rows(chunk=same, doc_id=[d[0] for d in docs], held_out=[d[2] for d in docs], tokens=[d[1].tobytes() for d in docs])
     yield _rows(chunk=[chunk], words=[vocabulary], counts=[counts.sum(axis=1)])
-    if not labels:
-        counts = np.zeros((len(vocabulary), 1), np.int64)
-    runs, sums = distinct_runs(vocabulary, counts)
+    found = chain(
+        ((r, counts[part]) for r, part in in_parts(word_runs, vocabulary)), ((r, met[part]) for r, part in in_parts(joint_runs, distinct))
+    )
+    runs, sums = distinct_runs(found)
     yield _rows(chunk=[chunk], runs=[np.append(runs, 0)])
     for i, label in enumerate(labels):
         used = sums[:, i] > 0
@@ -206,17 +257,19 @@ def _score_chunk(own: pa.Table, model: pa.Table, train_tokens: int, distinct_wor
     place, runs = pd.factorize(nodes["run"].to_numpy())
     label, labels = pd.factorize(nodes["label"].to_numpy())
     shape = (len(runs) + 1, max(len(labels), 1))
-    log_p, log_back = np.full(shape, np.nan), np.full(shape, np.nan)
+    log_p, log_back = np.full(shape, np.nan, np.float32), np.full(shape, np.nan, np.float32)
     log_p[place, label], log_back[place, label] = nodes["log_p"].to_numpy(), nodes["log_back"].to_numpy()
     index = pd.Index(runs, dtype="int64")
-    parts = [word_scores(vocabulary[i : i + PART], index, log_p, log_back) for i in range(0, len(vocabulary), PART)]
-    scores = np.concatenate(parts)
+    texts = [np.frombuffer(packed, np.uint32) for packed in docs["tokens"].to_pylist()]
+    numbers, distinct = joints(np.concatenate(texts), vocabulary)
+    scores = item_scores(word_runs, vocabulary, index, log_p, log_back)
+    joint_scores = item_scores(joint_runs, distinct, index, log_p, log_back)
     base = np.log10((counts + 1) / (train_tokens + distinct_words + 1))
 
-    out = []
-    for packed in docs["tokens"].to_pylist():
-        tokens = np.frombuffer(packed, np.uint32)
-        by_trie = scores[tokens].sum(axis=0)
+    out, start = [], 0
+    for tokens in texts:
+        by_trie = scores[tokens].sum(axis=0) + joint_scores[numbers[start : start + len(tokens)]].sum(axis=0)
+        start += len(tokens)
         best = by_trie.max()
         score = best + np.log10(np.mean(10.0 ** (by_trie - best)))
         out.append((len(tokens), int(np.count_nonzero(counts[tokens])), train_tokens, base[tokens].sum(), score))
