@@ -68,8 +68,10 @@ def mix(docs: DataFrame, weights: list[float], slopes: list[float], share: float
     through up to ``max_passes`` times until the target is met to within half a
     document. Null sources form one source; null ids and sizes of 0 are
     allowed (an empty document costs nothing and is taken while its source
-    is). Repeated rows are separate documents. Results are the same in every run.
+    is). Repeated rows are separate documents. Results are the same in every
+    run. Columns of ``docs`` with the names of added ones are replaced.
     """
+    docs = docs.drop("source_size", "target", "copies", "taken", "positions")
     bucket = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BUCKET_BITS)
     dealt = docs.withColumns(
         {
@@ -106,13 +108,26 @@ def mix(docs: DataFrame, weights: list[float], slopes: list[float], share: float
     )
 
 
+def by_first_position(planned: DataFrame) -> DataFrame:
+    """The documents of :func:`mix`, range-sorted by the position at which each is first trained on.
+
+    Those that the mix leaves out come last, in a pseudo-random order that
+    spreads them over several ranges.
+    """
+    order = [F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0)), F.xxhash64("doc_id")]
+    return planned.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def in_training_order(docs: DataFrame, weights: list[float], slopes: list[float], **settings: float) -> DataFrame:
     """The mixed corpus itself: documents repeated as planned and sorted by training position.
 
     Returns the columns of ``docs`` and ``position`` (0 to 1), which restores the
     order wherever rows lose it, such as in files read again. Texts count by
-    words; documents that the mix leaves out are gone.
+    words; documents that the mix leaves out are gone. A column ``position`` of
+    ``docs`` is replaced, all others stay as they are.
     """
-    planned = mix(docs.withColumn("size", word_count("text")), weights, slopes, **settings)
-    copies = planned.select(*docs.columns, F.explode("positions").alias("position"))
+    # The documents travel whole, so that their columns can't clash with the plan's.
+    whole = F.struct(*(F.col(c) for c in docs.columns if c != "position")).alias("document")
+    planned = mix(docs.select(whole, "doc_id", "source", word_count("text").alias("size")), weights, slopes, **settings)
+    copies = planned.select("document.*", F.explode("positions").alias("position"))
     return copies.repartitionByRange("position").sortWithinPartitions("position", "doc_id")

@@ -70,10 +70,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes, and when."""
+    """How many words of each document a mix of all sources takes, and when; in training order."""
     docs = _read(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
     planned = curriculum.mix(staged(docs, "sizes"), SOURCE_WEIGHTS, SOURCE_SLOPES)
-    return planned.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return curriculum.by_first_position(planned.select("doc_id", "size", "source_size", "target", "taken", "positions"))
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,10 @@ def gram_hashes(text: str, k: int) -> np.ndarray:
     """32-bit hashes of all runs of ``k`` code points (a power of two); a shorter text is one run.
 
     A run's hash combines those of its halves, so all positions take
-    ``log2(k)`` passes.
+    ``log2(k)`` passes. Any other ``k`` is an error.
     """
+    if k < 1 or k & (k - 1):
+        raise ValueError(f"k must be a power of two, not {k}")
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     if 0 < len(codes) < k:
         codes = np.pad(codes + np.uint64(1 << 32), (0, k - len(codes)))

@@ -149,9 +149,10 @@ def test_rules_and_hosts(spark, docs, empty):
     assert kept == {("bad", True): False, ("bad", False): False, ("good", False): True, ("small", True): False, ("small", False): True}
 
 
-@pytest.mark.parametrize("bucket_windows", [40_000, 1])
-def test_repeated_passages(docs, empty, monkeypatch, bucket_windows):
+@pytest.mark.parametrize("bucket_windows, single_splits", [(40_000, 256), (1, 1 << 40), (1, 2)])
+def test_repeated_passages(docs, empty, monkeypatch, bucket_windows, single_splits):
     monkeypatch.setattr(repeated_passages, "BUCKET_WINDOWS", bucket_windows)
+    monkeypatch.setattr(repeated_passages, "SINGLE_SPLITS", single_splits)
     first: dict = {}
     found = [(r[0] if r[0] is not None else 1 << 62, WORD.findall(r[1] or "")) for r in made_up_rows()]
     for order, w in found:
@@ -317,6 +318,45 @@ def test_partial_matching_is_a_distribution(spark):
     assert scores[100 + 1] > scores[100 + 25 * 27 + 25]  # "ab" against "zz"
 
 
+def test_order_of_words_counts(spark):
+    """Made-up sentences whose word endings tell how the next word begins: a held-out text beats its shuffled words."""
+    rng = np.random.default_rng(4)
+    follows = {"dorna": ["akelt", "amiru"], "akelt": ["torve", "tisso"], "amiru": ["ulbon"], "torve": ["egrat"], "tisso": ["ombra"], "ulbon": ["norik"], "egrat": ["tisso"], "ombra": ["akelt"], "norik": ["kundo"], "kundo": ["ombra"]}
+
+    def sentence(length: int) -> list[str]:
+        found = ["dorna"]
+        while len(found) < length:
+            found.append(str(rng.choice(follows[found[-1]])))
+        return found
+
+    rows = [(i, " ".join(sentence(40)), "x", False) for i in range(200)]
+    for i in range(10):
+        held = sentence(40)
+        rows += [(1000 + i, " ".join(held), "x", True), (2000 + i, " ".join(rng.permutation(held)), "x", True)]
+    found = partial_matching.text_scores(spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean"))
+    scores = {r.doc_id: r for r in found.collect()}
+    for i in range(10):
+        assert scores[1000 + i].score > scores[2000 + i].score + 10
+        assert scores[1000 + i].score > scores[1000 + i].base_score
+
+
+def test_mix_keeps_columns_with_its_names(spark):
+    rows = [(i, f"word {i}", "s", 999, "t", "p", 7) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, target string, position string, copies int")
+    ordered = curriculum.in_training_order(docs, [1.0], [0.0])
+    assert sorted(ordered.columns) == sorted(docs.columns)
+    found = ordered.collect()
+    assert {(r.size, r.target, r.copies) for r in found} == {(999, "t", 7)}
+    assert [r.position for r in found] == sorted(r.position for r in found)
+    first = [r.positions[0] if r.positions else 2 for r in curriculum.by_first_position(curriculum.mix(docs, [1.0], [0.0], 0.5)).collect()]
+    assert first == sorted(first) and 0 < first.count(2) < 20
+
+
+def test_runs_of_other_lengths_are_refused():
+    with pytest.raises(ValueError):
+        winnowing.gram_hashes("some text to hash", 10)
+
+
 def test_pieces_match_the_library(docs, empty):
     import sentencepiece
 
