@@ -28,13 +28,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import slices, staged, words
 
 #: Longest context in bytes, 5 at most: a joint then fits a 64-bit code.
-ORDER = 5
+ORDER = 4
 #: First bytes of a word whose contexts reach into the word before.
 SIDE = ORDER - 1
 #: Words or joints whose byte runs are in memory at a time.
@@ -159,9 +159,11 @@ def trie(runs: DataFrame) -> DataFrame:
     # Update exclusion: a byte counts in a shorter context once per longer one that saw it.
     longer = nodes.groupBy("label", F.col("suffix").alias("run")).agg(F.count("*").alias("longer"))
     nodes = nodes.join(longer, ["label", "run"], "left").withColumn("n", F.coalesce("longer", "n"))
-    contexts = nodes.groupBy("label", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    seen = nodes.join(contexts, ["label", "context"]).withColumn("p", (F.col("n") - DISCOUNT) / F.col("total"))
-    seen = staged(seen.withColumn("escape", DISCOUNT * F.col("kinds") / F.col("total")), "trie")
+    context = Window.partitionBy("label", "context")  # at most 256 nodes, one per byte
+    total = F.sum("n").over(context)
+    escape = DISCOUNT * F.count("*").over(context) / total
+    seen = nodes.select("label", "run", "context", "suffix", ((F.col("n") - DISCOUNT) / total).alias("p"), escape.alias("escape"))
+    seen = staged(seen, "trie")
     shorter = seen.select("label", F.col("run").alias("suffix"), F.col("p").alias("p_below"))
     # Below the shortest context, all bytes are equal.
     excluded = F.sum(F.coalesce("p_below", F.lit(1 / 256)))
