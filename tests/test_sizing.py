@@ -2,6 +2,7 @@
 
 from eventide.sources.staging import files_per_tick
 from eventide.streaming.runner import state_partitions
+from eventide.streaming.tick_spans import spans_at_once, ticks_per_span
 
 MB = 1024 * 1024
 
@@ -64,3 +65,11 @@ def test_staging_layout(spark):
         assert ticks_in_time_order == sorted(ticks_in_time_order)
         real = spark.read.parquet(folder).where(~F.col(PAD_COL)).count()
         assert real == len(rows_a if name == "a" else rows_b)
+
+
+def test_spans_shorten_as_ticks_grow():
+    assert [ticks_per_span(n, 1430, 12) for n in (0, 10_000_000, 100_000_000, 600_000_000)] == [90, 90, 14, 12]
+    assert ticks_per_span(1_000, 50, 8) == 40
+    # However many rows a tick holds, the rows of all running streams stay in bounds.
+    for rows in (10_000, 1_000_000, 5_000_000, 15_000_000):
+        assert 2 <= spans_at_once(rows) <= 16 and spans_at_once(rows) * rows <= 32_000_000
