@@ -73,3 +73,9 @@ def test_spans_shorten_as_ticks_grow():
     # However many rows a tick holds, the rows of all running streams stay in bounds.
     for rows in (10_000, 1_000_000, 5_000_000, 15_000_000):
         assert 2 <= spans_at_once(rows) <= 16 and spans_at_once(rows) * rows <= 32_000_000
+
+
+def test_checkpoints_on_a_shared_folder_are_local(spark, tmp_path):
+    from eventide.sources import files
+
+    assert files.on_local_disk(spark, f"file:{tmp_path}") and files.on_local_disk(spark, str(tmp_path))
