@@ -42,26 +42,31 @@ def trailing_counts(
     span_us, bucket_us = duration_us(span), duration_us(bucket)
     p = probes.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
     keys = p.select(F.col(key).alias("k"), F.unix_micros(time_col).alias("t")).distinct()
-    none = F.lit(0).cast("bigint").alias("n")
-    points = keys.select("k", "t", (F.col("t") - F.lit(span_us)).alias("at"), F.lit(_BEFORE).alias("kind"), none).unionByName(
-        keys.select("k", "t", F.col("t").alias("at"), F.lit(_AT).alias("kind"), none)
+    ends = F.array(
+        F.struct((F.col("t") - F.lit(span_us)).alias("at"), F.lit(_BEFORE).alias("kind")),
+        F.struct(F.col("t").alias("at"), F.lit(_AT).alias("kind")),
     )
+    points = keys.select("k", F.inline(ends)).withColumn("n", F.lit(0).cast("bigint"))
     timed = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
     per_time = timed.groupBy(F.col(key).alias("k"), F.unix_micros(time_col).alias("at")).agg(F.count(F.lit(1)).alias("n"))
-    ev = per_time.select("k", F.lit(None).cast("bigint").alias("t"), "at", F.lit(_LOGIN).alias("kind"), "n")
+    ev = per_time.select("k", "at", F.lit(_LOGIN).alias("kind"), "n")
     marks = points.unionByName(ev).withColumn("b", F.floor(F.col("at") / F.lit(bucket_us)).cast("bigint"))
+    # Holds for every mark. Said here, it holds in both uses of them below, and Spark shuffles them once for both.
+    marks = marks.where(F.col("k").isNotNull() & F.col("b").isNotNull())
 
     in_bucket = Window.partitionBy("k", "b").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = marks.withColumn("within", F.sum("n").over(in_bucket))
 
-    per_bucket = marks.groupBy("k", "b").agg(F.sum("n").alias("n"))
+    # The last running count is the bucket's total; taken from there, the marks are shuffled once.
+    per_bucket = running.groupBy("k", "b").agg(F.max("within").alias("n"))
     earlier = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("k", "b", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
+    probe_time = F.when(F.col("kind") == _BEFORE, F.col("at") + F.lit(span_us)).otherwise(F.col("at"))
     totals = (
         running.where(F.col("kind") != _LOGIN)
         .join(prefix, ["k", "b"])
-        .select("k", "t", "kind", (F.col("before") + F.col("within")).alias("total"))
+        .select("k", probe_time.alias("t"), "kind", (F.col("before") + F.col("within")).alias("total"))
     )
     per_key = totals.groupBy("k", "t").agg(
         (F.sum(F.when(F.col("kind") == _AT, F.col("total"))) - F.sum(F.when(F.col("kind") == _BEFORE, F.col("total"))))
