@@ -9,6 +9,7 @@ from eventide.operators import feeds as ops
 from eventide.operators.sessions import sessions
 from eventide.sources import files
 from eventide.sources.tables import DEMO_TABLES, EVENT_FEEDS, INPUT_TABLE, read_feeds, read_table
+from eventide.streaming.runner import session_conf
 
 
 def _all_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,9 @@ def validate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     out = f"{files.new_work_dir(spark, 'validated_feeds')}/feeds"
     rows = ops.validated(read_feeds(spark, folder))
-    rows.write.partitionBy("outcome").parquet(out)
+    # With a writer for each outcome open, no task has to sort its rows by outcome.
+    with session_conf(spark, spark__sql__maxConcurrentOutputFileWriters=2):
+        rows.write.partitionBy("outcome").parquet(out)
     stored = rows.drop("outcome").schema
     db = new_database(spark, "validated")
     for outcome, table in (("clean", "clean_events"), ("quarantine", "quarantined_events")):
@@ -67,10 +70,8 @@ def batch_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = read_feeds(spark, folder).where(F.col("event_time").isNotNull())
     rows = with_normalized_type(rows)
-    return (
-        rows.groupBy(window_start("event_time").alias("window_start"), "id", F.col("normalized").alias("event_type"))
-        .agg(F.count(F.lit(1)).alias("n_events"))
-    )
+    keys = (window_start("event_time").alias("window_start"), "id", F.col("normalized").alias("event_type"))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def per_minute_event_rate(spark: SparkSession, folder: str) -> DataFrame:

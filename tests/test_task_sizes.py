@@ -32,6 +32,12 @@ def settings_of_writes(spark, monkeypatch, setting: str) -> list[str | None]:
     return seen
 
 
+def test_validated_rows_are_written_without_a_sort(spark, folder, monkeypatch):
+    seen = settings_of_writes(spark, monkeypatch, "spark.sql.maxConcurrentOutputFileWriters")
+    assert feed_reports.validate_event_rows(spark, folder).count() == 2
+    assert seen == ["2"]
+
+
 def test_marks_of_trailing_counts_are_shuffled_once(spark, folder):
     rows = spark.read.parquet(f"{folder}/error_events.parquet").select("id", "event_time")
     with session_conf(spark, spark__sql__adaptive__enabled="false"):
