@@ -11,6 +11,20 @@ from eventide.sources import files
 from eventide.sources.tables import DEMO_TABLES, EVENT_FEEDS, INPUT_TABLE, read_feeds, read_table
 from eventide.streaming.runner import session_conf
 
+#: Stored or shuffled bytes that one task groups: about four million events, whose groups it holds in memory.
+GROUPED_BYTES = 16 * 1024 * 1024
+
+
+def _grouped(groups: DataFrame, label: str) -> DataFrame:
+    """Groups of events, written once by tasks whose memory does not grow with the tables.
+
+    Events take few bytes in a file and many in memory, so the usual sizes of
+    splits and shuffle partitions would give a task tens of millions of groups.
+    """
+    sizes = {"spark__sql__files__maxPartitionBytes": GROUPED_BYTES, "spark__sql__adaptive__advisoryPartitionSizeInBytes": GROUPED_BYTES}
+    with session_conf(groups.sparkSession, **sizes):
+        return files.written(groups, label)
+
 
 def _all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """``(table_name, id, event_time)`` over the input table and the four feeds."""
@@ -71,7 +85,7 @@ def batch_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_feeds(spark, folder).where(F.col("event_time").isNotNull())
     rows = with_normalized_type(rows)
     keys = (window_start("event_time").alias("window_start"), "id", F.col("normalized").alias("event_type"))
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"))
+    return _grouped(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events")), "window_counts")
 
 
 def per_minute_event_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,13 @@ def test_validated_rows_are_written_without_a_sort(spark, folder, monkeypatch):
     assert seen == ["2"]
 
 
+@pytest.mark.parametrize("report", [feed_reports.batch_window_counts])
+def test_events_are_grouped_in_small_splits(spark, folder, monkeypatch, report):
+    seen = settings_of_writes(spark, monkeypatch, "spark.sql.files.maxPartitionBytes")
+    assert report(spark, folder).count() > 0
+    assert seen == [str(16 * MB)]
+
+
 def test_marks_of_trailing_counts_are_shuffled_once(spark, folder):
     rows = spark.read.parquet(f"{folder}/error_events.parquet").select("id", "event_time")
     with session_conf(spark, spark__sql__adaptive__enabled="false"):
