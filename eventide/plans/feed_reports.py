@@ -95,7 +95,7 @@ def per_minute_event_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_ids_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct active ids per minute window in each table."""
-    return ops.distinct_ids_per_window(_all_tables(spark, folder))
+    return _grouped(ops.distinct_ids_per_window(_all_tables(spark, folder)), "distinct_ids")
 
 
 def approx_distinct_ids_per_window(spark: SparkSession, folder: str) -> DataFrame:

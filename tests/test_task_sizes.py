@@ -38,7 +38,7 @@ def test_validated_rows_are_written_without_a_sort(spark, folder, monkeypatch):
     assert seen == ["2"]
 
 
-@pytest.mark.parametrize("report", [feed_reports.batch_window_counts])
+@pytest.mark.parametrize("report", [feed_reports.batch_window_counts, feed_reports.distinct_ids_per_window])
 def test_events_are_grouped_in_small_splits(spark, folder, monkeypatch, report):
     seen = settings_of_writes(spark, monkeypatch, "spark.sql.files.maxPartitionBytes")
     assert report(spark, folder).count() > 0
