@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from eventide.operators.range_counts import trailing_counts
-from eventide.plans import feed_reports
+from eventide.plans import feed_reports, table_jobs
 from eventide.sources.tables import EVENT_FEEDS, INPUT_TABLE
 from eventide.streaming.runner import session_conf
 from tests.helpers import ts, write_tables
@@ -45,6 +45,10 @@ def test_events_are_grouped_in_small_splits(spark, folder, monkeypatch, report):
     assert seen == [str(16 * MB)]
 
 
+def test_compacted_files_are_no_larger_than_needed():
+    assert 64 * MB < table_jobs.TARGET_FILE_BYTES <= 80 * MB
+
+
 def test_marks_of_trailing_counts_are_shuffled_once(spark, folder):
     rows = spark.read.parquet(f"{folder}/error_events.parquet").select("id", "event_time")
     with session_conf(spark, spark__sql__adaptive__enabled="false"):
