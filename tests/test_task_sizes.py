@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from eventide.operators.range_counts import trailing_counts
 from eventide.plans import feed_reports, table_jobs
 from eventide.sources.tables import EVENT_FEEDS, INPUT_TABLE
-from eventide.streaming.runner import session_conf
+from eventide.streaming.runner import open_state_partitions, session_conf
 from tests.helpers import ts, write_tables
 
 MB = 1024 * 1024
@@ -49,6 +49,13 @@ def test_compacted_files_are_no_larger_than_needed():
     assert 64 * MB < table_jobs.TARGET_FILE_BYTES <= 80 * MB
 
 
+def test_state_partitions_follow_what_the_watermark_leaves_open():
+    day = open_state_partitions(400 * MB, 1440, 60, 660)
+    assert day == 14
+    assert open_state_partitions(10 * 400 * MB, 10 * 1440, 60, 660) == day
+    assert open_state_partitions(400 * MB, 60, 60, 660) == 100
+
+
 def test_marks_of_trailing_counts_are_shuffled_once(spark, folder):
     rows = spark.read.parquet(f"{folder}/error_events.parquet").select("id", "event_time")
     with session_conf(spark, spark__sql__adaptive__enabled="false"):
