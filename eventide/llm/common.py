@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.sources.files import new_work_dir
+from eventide.streaming.runner import session_conf
 
 #: A word is a run of characters other than the ASCII blanks.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -22,14 +23,22 @@ _BLANK_PAIRS = ("  ", "\n\n", " \n", "\n ")
 _BEFORE_BLANK = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+#: Bytes of rows that pass between Spark and a Python worker at a time; by default, 10,000 texts of any length do.
+BATCH_BYTES = 4 << 20
+
+
+def staged(df: DataFrame, label: str, texts: bool = False) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     Cuts the lineage: later stages reread files that survive a lost executor
-    instead of computing (or sampling) their input again.
+    instead of computing (or sampling) their input again. With ``texts``, for
+    rows made in Python from whole texts, these pass in batches of
+    :data:`BATCH_BYTES`; for many short rows, measuring batches costs more.
     """
     path = new_work_dir(df.sparkSession, label) + "/table"
-    df.write.option("compression", "zstd").parquet(path)
+    limits = {"spark__sql__execution__arrow__maxBytesPerBatch": BATCH_BYTES} if texts else {}
+    with session_conf(df.sparkSession, **limits):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

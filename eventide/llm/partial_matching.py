@@ -39,6 +39,8 @@ ORDER = 4
 SIDE = ORDER - 1
 #: Words or joints whose byte runs are in memory at a time.
 PART = 50_000
+#: Tokens whose joints are numbered at a time, and byte runs that wait to be summed.
+PENDING = 500_000
 #: Taken off each byte's count in a context, to pay for the escape.
 DISCOUNT = 0.5
 #: The token that ends a text. No word contains it.
@@ -87,9 +89,13 @@ def word_runs(vocabulary: list[bytes]) -> Runs:
 
 def sides(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The last ``SIDE`` bytes of each word and its first, with the blank after a shorter one, as numbers."""
-    lasts = b"".join((b" " * SIDE + w)[-SIDE:].rjust(4, b"\0") for w in vocabulary)
-    firsts = b"".join((w if w == END else w + b" ")[:SIDE].ljust(4, b"\0") for w in vocabulary)
-    return np.frombuffer(lasts, ">u4").astype(np.uint64), np.frombuffer(firsts, ">u4").astype(np.uint64)
+    lasts, firsts = np.empty(len(vocabulary), np.uint64), np.empty(len(vocabulary), np.uint64)
+    for start in range(0, len(vocabulary), PART):
+        part = vocabulary[start : start + PART]
+        last = b"".join((b" " * SIDE + w)[-SIDE:].rjust(4, b"\0") for w in part)
+        first = b"".join((w if w == END else w + b" ")[:SIDE].ljust(4, b"\0") for w in part)
+        lasts[start : start + PART], firsts[start : start + PART] = np.frombuffer(last, ">u4"), np.frombuffer(first, ">u4")
+    return lasts, firsts
 
 
 def joints(tokens: np.ndarray, vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +104,16 @@ def joints(tokens: np.ndarray, vocabulary: list[bytes]) -> tuple[np.ndarray, np.
     ``tokens`` are whole texts, each closed by its end, which also stands before the first word.
     """
     lasts, firsts = sides(vocabulary)
-    return pd.factorize(lasts[np.roll(tokens, 1)] << np.uint64(32) | firsts[tokens])
+    numbers, before, found = np.empty(len(tokens), np.uint32), np.roll(tokens, 1), []
+    parts = [slice(start, start + PENDING) for start in range(0, len(tokens), PENDING)]
+    for part in parts:
+        numbers[part], distinct = pd.factorize(lasts[before[part]] << np.uint64(32) | firsts[tokens[part]])
+        found.append(distinct)
+    # A joint has a number in each part; they become one.
+    common, distinct = pd.factorize(np.concatenate(found))
+    for part, own in zip(parts, np.split(common, np.cumsum([len(f) for f in found])[:-1]), strict=True):
+        numbers[part] = own[numbers[part]]
+    return numbers, distinct
 
 
 def joint_runs(distinct: np.ndarray) -> Runs:
@@ -115,13 +130,17 @@ def joint_runs(distinct: np.ndarray) -> Runs:
 
 def distinct_runs(parts: Iterator[tuple[Runs, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct byte runs, and how often each is predicted if its words or joints occur as often as given (items x labels)."""
-    found, sums = [], []
+    found, sums, pending = [], [], 0
     for runs, counts in parts:
         for code in runs.codes:
             used = runs.needed & (code != 0)
             totals = _totals(code[used], counts[runs.owner[used]] * runs.counted[used, None])
             found.append(totals[0])
             sums.append(totals[1])
+            pending += len(totals[0])
+        if pending > PENDING:
+            totals = _totals(np.concatenate(found), np.concatenate(sums))
+            found, sums, pending = [totals[0]], [totals[1]], 0
     return _totals(np.concatenate(found), np.concatenate(sums))
 
 
@@ -223,18 +242,28 @@ def _rows(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=_CHUNKS)
 
 
-def _chunk(chunk: int, vocabulary: list[bytes], docs: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """Rows of one chunk: its documents as word numbers, its words, and its byte runs (all, then counted per label)."""
-    labels = sorted({label for _, _, held_out, label in docs if not held_out})
+def _counted(vocabulary: list[bytes], docs: list[tuple], labels: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each label's training texts have each word; the distinct joints, and the same of them."""
     tokens = np.concatenate([d[1] for d in docs])
     numbers, distinct = joints(tokens, vocabulary)
-    label_of = np.repeat([-1 if d[2] else labels.index(d[3]) for d in docs], [len(d[1]) for d in docs])
+    label_of = np.repeat(np.array([-1 if d[2] else labels.index(d[3]) for d in docs], np.int32), [len(d[1]) for d in docs])
     counts, met = (np.zeros((len(items), max(1, len(labels))), np.int64) for items in (vocabulary, distinct))
     for i in range(len(labels)):
         counts[:, i] = np.bincount(tokens[label_of == i], minlength=len(vocabulary))
         met[:, i] = np.bincount(numbers[label_of == i], minlength=len(distinct))
+    return counts, distinct, met
+
+
+def _chunk(chunk: int, vocabulary: list[bytes], docs: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows of one chunk: its documents as word numbers, its words, and its byte runs (all, then counted per label).
+
+    Empties ``docs`` once they are passed on.
+    """
+    labels = sorted({label for _, _, held_out, label in docs if not held_out})
+    counts, distinct, met = _counted(vocabulary, docs, labels)
     same = [chunk] * len(docs)
     yield _rows(chunk=same, doc_id=[d[0] for d in docs], held_out=[d[2] for d in docs], tokens=[d[1].tobytes() for d in docs])
+    docs.clear()
     yield _rows(chunk=[chunk], words=[vocabulary], counts=[counts.sum(axis=1)])
     found = chain(
         ((r, counts[part]) for r, part in in_parts(word_runs, vocabulary)), ((r, met[part]) for r, part in in_parts(joint_runs, distinct))
@@ -262,7 +291,7 @@ def _score_chunk(own: pa.Table, model: pa.Table, train_tokens: int, distinct_wor
     log_p, log_back = np.full(shape, np.nan, np.float32), np.full(shape, np.nan, np.float32)
     log_p[place, label], log_back[place, label] = nodes["log_p"].to_numpy(), nodes["log_back"].to_numpy()
     index = pd.Index(runs, dtype="int64")
-    texts = [np.frombuffer(packed, np.uint32) for packed in docs["tokens"].to_pylist()]
+    texts = [np.frombuffer(packed.as_buffer(), np.uint32) for packed in docs["tokens"]]
     numbers, distinct = joints(np.concatenate(texts), vocabulary)
     scores = item_scores(word_runs, vocabulary, index, log_p, log_back)
     joint_scores = item_scores(joint_runs, distinct, index, log_p, log_back)
@@ -302,12 +331,14 @@ def text_scores(docs: DataFrame, label: str = "lang", chunk_bytes: int = 1 << 25
                 held.append((doc_id, tokens, held_out, of))
                 size += len(text)
                 if size >= chunk_bytes:
-                    yield from _chunk(number, list(numbers), held)
-                    number, numbers, held, size = number + 1, _Numbers(), [], 0
+                    vocabulary, numbers = list(numbers), _Numbers()
+                    yield from _chunk(number, vocabulary, held)
+                    number, held, size = number + 1, [], 0
         if held:
-            yield from _chunk(number, list(numbers), held)
+            vocabulary, numbers = list(numbers), _Numbers()
+            yield from _chunk(number, vocabulary, held)
 
-    table = staged(rows.mapInArrow(chunks, CHUNKS), "text-chunks")
+    table = staged(rows.mapInArrow(chunks, CHUNKS), "text-chunks", texts=True)
     vocabulary = table.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "counts")))
     vocabulary = vocabulary.select("chunk", F.col("pos").alias("number"), F.xxhash64("col.words").alias("word"), "col.counts")
     counts = vocabulary.groupBy("word").agg(F.sum("counts").alias("n"), F.count("*").alias("chunks"))

@@ -109,7 +109,7 @@ def linked_documents(
     repeated rows link with each other. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = staged(rows.mapInArrow(_described(shingle), _DESCRIBED), "shingles")
+    found = staged(rows.mapInArrow(_described(shingle), _DESCRIBED), "shingles", texts=True)
 
     parts = found.where("elements is not null").select("node", "elements").mapInArrow(_keys(percent), "key long, node long")
     ordered = parts.repartition("key").sortWithinPartitions("key", "node")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from eventide.llm import (
     warc_archive,
     winnowing,
 )
+from eventide.llm.common import BATCH_BYTES, staged
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -318,6 +320,17 @@ def test_partial_matching_is_a_distribution(spark):
     assert scores[100 + 1] > scores[100 + 25 * 27 + 25]  # "ab" against "zz"
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("made up "), 1000).alias("text"))
+    found = staged(texts.mapInArrow(sizes, "n long, size long"), "sizes", texts=True).collect()
+    assert sum(r.n for r in found) == 3000
+    assert max(r["size"] for r in found) < 1.1 * BATCH_BYTES
+
+
 def test_order_of_words_counts(spark):
     """Made-up sentences whose word endings tell how the next word begins: a held-out text beats its shuffled words."""
     rng = np.random.default_rng(4)
